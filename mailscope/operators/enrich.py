@@ -1,0 +1,146 @@
+"""Rural/urban classification joins.
+
+The ZIP list is a dimension of bounded size (one row per listed code, tens
+of thousands), while the measurement lines are the fact table and one origin
+ZIP may hold a large share of them. The list is therefore broadcast: every
+task joins its own slice of lines locally, no line is shuffled, and a hot
+ZIP costs nothing extra. The broadcast is guarded by a row count; a list
+beyond the bound is joined by a salted shuffle join instead, so a hot key is
+spread over many tasks.
+
+Two lookups are offered:
+
+- ``classify_origin`` pairs each line with every listing of its origin ZIP
+  (a ZIP listed twice yields two rows, as the list is taken as written);
+- ``classify_destination`` and the key statistics reduce the list to one
+  row per ZIP first, so they never change the row count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mailscope.functions.zips import zip_key
+from mailscope.operators.quality import keep_reliable
+from mailscope.schemas import ENRICHED_COLUMNS, MAX_MOE, SENTINEL_ZIP
+from mailscope.sources.extracts import normalize_lines
+
+# Largest ZIP list broadcast to every task. A national list holds about
+# 42,000 codes; this bound leaves ample room for repeats and is a few tens of
+# megabytes at most.
+BROADCAST_MAX_ROWS = 1_000_000
+
+# Number of salt values used when the list is too large to broadcast.
+SALT_BUCKETS = 32
+
+KEY = "zip_key"
+
+
+def zip_dimension(zips: DataFrame) -> DataFrame:
+    """The ZIP list with its join key: ``zip_key, zip_code, rural_urban``."""
+    return zips.select(
+        zip_key("zip_code").alias(KEY),
+        F.col("zip_code"),
+        F.col("forhp_rural_approximation").alias("rural_urban"),
+    ).where(F.col(KEY).isNotNull())
+
+
+def zip_key_stats(zips: DataFrame) -> DataFrame:
+    """One row per ZIP key of the list.
+
+    ``listings`` counts its rows, ``flagged`` those with a flag,
+    ``distinct_flags`` the distinct flags as written, ``has_null_flag``
+    whether any flag is missing, and ``consensus_flag`` is the flag when
+    every listing carries the same non-null one, else NULL.
+    """
+    flag = F.col("forhp_rural_approximation")
+    stats = (
+        zips.select(zip_key("zip_code").alias(KEY), flag)
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count(flag).alias("flagged"),
+            F.countDistinct(flag).alias("distinct_flags"),
+            F.max(flag).alias("_any_flag"),
+        )
+    )
+    return stats.select(
+        KEY,
+        "listings",
+        "flagged",
+        "distinct_flags",
+        (F.col("flagged") < F.col("listings")).alias("has_null_flag"),
+        F.when(
+            (F.col("distinct_flags") == 1) & (F.col("flagged") == F.col("listings")), F.col("_any_flag")
+        ).alias("consensus_flag"),
+    )
+
+
+def _fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
+    """Size check before a broadcast: a count of the (small) dimension."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    facts: DataFrame,
+    fact_key,
+    dim: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Left-join ``dim`` (keyed by ``zip_key``) to ``facts`` on a key expression.
+
+    Broadcast when the dimension's row count is within ``max_rows``;
+    otherwise a shuffle join in which each fact row takes a random salt and
+    the dimension is copied once per salt value, so no single task receives
+    all rows of a hot key. Either way every fact row meets every dimension
+    row with its key, so the result does not depend on the salt.
+    """
+    keyed = facts.withColumn("_fact_key", fact_key)
+    if _fits_broadcast(dim, max_rows):
+        joined = keyed.join(F.broadcast(dim), keyed["_fact_key"] == dim[KEY], "left")
+        return joined.drop("_fact_key", KEY)
+    salted_facts = keyed.withColumn("_salt", (F.rand(seed=17) * salt_buckets).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    cond = (salted_facts["_fact_key"] == salted_dim[KEY]) & (salted_facts["_salt"] == salted_dim["_salt"])
+    joined = salted_facts.join(salted_dim, cond, "left")
+    return joined.drop("_fact_key", "_salt", KEY)
+
+
+def classify_origin(clean: DataFrame, zips: DataFrame) -> DataFrame:
+    """Pair each line with every listing of its origin ZIP; unmatched lines once, class NULL.
+
+    Adds ``zip_code`` (as listed) and ``rural_urban`` (the flag as listed).
+    """
+    joined = lookup_join(clean, zip_key("orgn_zip_5"), zip_dimension(zips))
+    return joined.select(*[c for c in clean.columns], "zip_code", "rural_urban")
+
+
+def classify_destination(enriched: DataFrame, zips: DataFrame, out_col: str = "dest_class") -> DataFrame:
+    """Add the destination ZIP's class without changing the row count.
+
+    The list is reduced to one row per key first: a key whose listings all
+    carry one identical flag gets that flag, any other key (conflicting or
+    missing flags) gets NULL, and an unlisted destination gets NULL.
+    """
+    consensus = zip_key_stats(zips).select(KEY, F.col("consensus_flag").alias(out_col))
+    return lookup_join(enriched, zip_key("dest_zip_5"), consensus)
+
+
+def with_key_stats(df: DataFrame, zips: DataFrame, zip_col: str = "orgn_zip_5") -> DataFrame:
+    """Add the list's statistics for a ZIP column (NULL when unlisted); row count unchanged."""
+    return lookup_join(df, zip_key(zip_col), zip_key_stats(zips))
+
+
+def enrich(
+    lines: DataFrame, zips: DataFrame, max_moe: float = MAX_MOE, sentinel: str = SENTINEL_ZIP
+) -> DataFrame:
+    """Cleaned, classified lines: the base of every report.
+
+    Drops unreliable lines, reads NaN measures as NULL, then classifies the
+    origin ZIP. Columns: the nine line columns, ``zip_code``, ``rural_urban``.
+    """
+    clean = normalize_lines(keep_reliable(lines, max_moe, sentinel))
+    return classify_origin(clean, zips).select(*ENRICHED_COLUMNS)
