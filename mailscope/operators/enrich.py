@@ -140,7 +140,9 @@ def enrich(
     """Cleaned, classified lines: the base of every report.
 
     Drops unreliable lines, reads NaN measures as NULL, then classifies the
-    origin ZIP. Columns: the nine line columns, ``zip_code``, ``rural_urban``.
+    origin ZIP. Columns: the nine line columns, ``zip_code``, ``rural_urban``,
+    then any extra columns the lines carry.
     """
     clean = normalize_lines(keep_reliable(lines, max_moe, sentinel))
-    return classify_origin(clean, zips).select(*ENRICHED_COLUMNS)
+    extra = [c for c in lines.columns if c not in ENRICHED_COLUMNS]
+    return classify_origin(clean, zips).select(*ENRICHED_COLUMNS, *extra)
