@@ -23,9 +23,11 @@ answer; running again redoes the same batch and counts it once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators.aggregates import (
@@ -39,8 +41,15 @@ from mailscope.operators.aggregates import (
 from mailscope.operators.enrich import classify_destination, enrich
 from mailscope.operators.filesets import extract_files, unseen_files
 from mailscope.operators.merge import merge_exact, merge_pairwise
-from mailscope.operators.rankings import with_global_rank
 from mailscope.incremental.store import EXACT, MODES, PAIRWISE, SummaryStore
+from mailscope.operators.rankings import with_global_rank
+from mailscope.sources.extracts import scan_extract_files
+from mailscope.sources.files import list_landed_files
+
+# Measurement lines of a refresh: either all lines with their ``source_file``
+# (the batch is picked by a semi join), or a reader that is given the batch's
+# file names and reads only those files.
+LineSource = DataFrame | Callable[[list[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -80,10 +89,31 @@ def _batch_state(lines: DataFrame, zips: DataFrame) -> DataFrame:
     return measure_state(classify_destination(enrich(lines, zips), zips), STATE_KEYS)
 
 
+def _batch_lines(lines: LineSource, batch_files: DataFrame) -> DataFrame:
+    if isinstance(lines, DataFrame):
+        return lines.join(batch_files, "source_file", "left_semi")
+    # Only the batch's file names reach the driver, to name the files to read.
+    names = [row[0] for row in batch_files.collect()]
+    return lines(names)
+
+
+def _observed_rows(observed: Observation, batch_lines: DataFrame) -> int:
+    """Raw line count seen while the batch state was written.
+
+    When the batch's files hold no lines at all no task observes anything;
+    the count is then taken directly, which costs nothing for empty files.
+    """
+    try:
+        value = observed.get.get("raw_rows")
+    except Py4JJavaError:
+        value = None
+    return batch_lines.count() if value is None else value
+
+
 def stage_refresh(
     store: SummaryStore,
     listing: DataFrame,
-    lines: DataFrame,
+    lines: LineSource,
     zips: DataFrame,
     mode: str | None = None,
 ) -> StagedRefresh | None:
@@ -91,8 +121,8 @@ def stage_refresh(
 
     ``listing`` is the landing folder's listing (``path, size_bytes,
     modified_at``), ``lines`` the measurement lines with their
-    ``source_file``, ``zips`` the ZIP list. Returns None when there is
-    nothing new.
+    ``source_file`` or a reader of named files (``LineSource``), ``zips``
+    the ZIP list. Returns None when there is nothing new.
     """
     mode = _resolve_mode(store, mode)
     current = store.committed_version()
@@ -111,11 +141,9 @@ def stage_refresh(
     new_files = batch_files.count()
 
     observed = Observation("refresh_batch")
-    batch_lines = lines.join(batch_files, "source_file", "left_semi").observe(
-        observed, F.count(F.lit(1)).alias("raw_rows")
-    )
+    batch_lines = _batch_lines(lines, batch_files).observe(observed, F.count(F.lit(1)).alias("raw_rows"))
     store.stage(version, {"batch": _batch_state(batch_lines, zips)})
-    raw_rows = observed.get.get("raw_rows")
+    raw_rows = _observed_rows(observed, batch_lines)
     batch = store.read("batch", version)
 
     if mode == EXACT:
@@ -142,7 +170,7 @@ def stage_refresh(
 def refresh(
     store: SummaryStore,
     listing: DataFrame,
-    lines: DataFrame,
+    lines: LineSource,
     zips: DataFrame,
     mode: str | None = None,
 ) -> RefreshOutcome:
@@ -152,3 +180,18 @@ def refresh(
         return RefreshOutcome(store.committed_version(), 0, 0, committed=False)
     store.commit(staged.version, staged.mode, staged.new_files, staged.raw_rows)
     return RefreshOutcome(staged.version, staged.new_files, staged.raw_rows, committed=True)
+
+
+def refresh_landing(
+    spark: SparkSession, store: SummaryStore, landing: str, zips: DataFrame, mode: str | None = None
+) -> RefreshOutcome:
+    """Refresh from a landing folder of gzipped CSV extracts, reading only the new files."""
+    base = landing.rstrip("/")
+
+    def read_named(names: list[str]) -> DataFrame:
+        return scan_extract_files(spark, [f"{base}/{name}" for name in names])
+
+    return refresh(store, list_landed_files(spark, landing), read_named, zips, mode)
+
+
+__all__ = ["LineSource", "RefreshOutcome", "StagedRefresh", "refresh", "refresh_landing", "stage_refresh"]

@@ -36,7 +36,7 @@ def ordered_backlog(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
     """
     pending = unseen_files(manifest, fetched).withColumn("file_no", file_number("path"))
     ranked = with_global_rank(pending, ["file_no", "entry_no"], "download_rank")
-    return ranked.select("entry_no", "path", "file_no", "download_rank")
+    return ranked.select("entry_no", "path", "file_no", "download_rank").orderBy("download_rank")
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

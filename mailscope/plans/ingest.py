@@ -75,6 +75,7 @@ WITH p AS (
   FROM extract_manifest WHERE path NOT IN (SELECT path FROM fetched_files)
 )
 SELECT entry_no, path, file_no, row_number() OVER (ORDER BY file_no, entry_no) AS download_rank FROM p
+ORDER BY download_rank
 """
 
 

@@ -31,8 +31,9 @@ def write_summary(summary: DataFrame, folder: str) -> None:
     """Overwrite a summary export as CSV with a header.
 
     The dashboard concatenates every ``*.csv`` part, so the part count is
-    left to the plan. Values keep their spaces, and empty strings stay
-    distinct from NULL.
+    left to the plan. Values keep their spaces and quotes; an empty string
+    is written quoted, though CSV readers (Spark's and the dashboard's) read
+    it back as missing, like a NULL.
     """
     (
         summary.write.mode("overwrite")
