@@ -42,22 +42,30 @@ def first_per_key(df: DataFrame, key: Column | str, order: Sequence[Column | str
 def with_global_rank(df: DataFrame, order: Sequence[str], rank_col: str) -> DataFrame:
     """Number every row 1..N in ``order`` without sending all rows to one task.
 
-    Rows are range-partitioned on the order keys, each partition is numbered
-    locally, and each partition's offset is the row count of the partitions
-    before it (one small row per partition). ``order`` must identify rows
-    uniquely for the numbering to be deterministic.
+    Rows are range-partitioned on the order keys and sorted within each
+    partition; a row's rank is the number of rows in earlier partitions (one
+    small count per partition, broadcast back) plus its position in its own
+    partition. ``order`` must identify rows uniquely for the numbering to be
+    deterministic.
 
     The partition count is given explicitly so adaptive execution keeps the
-    range partitions as they are; both uses of ``ordered`` read the same
-    (reused) exchange, so they agree on which row sits in which partition.
+    range partitions as they are, and both uses of the partitioned rows read
+    the same (reused) exchange, so they agree on where each row sits.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    part = F.spark_partition_id()
+    ordered = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", part)
+        # Within a partition, monotonically_increasing_id counts rows from
+        # (partition << 33) in iteration order, so this is the local position.
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part").orderBy(*order)
     numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.col("_offset") + F.row_number().over(local)).cast("bigint")
+        rank_col, (F.col("_offset") + F.col("_local") + 1).cast("bigint")
     )
-    return numbered.drop("_part", "_offset")
+    return numbered.drop("_part", "_local", "_offset")

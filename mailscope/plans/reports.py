@@ -168,14 +168,6 @@ def _lane_state(lanes: DataFrame) -> DataFrame:
     )
 
 
-def _direction(lane_state: DataFrame, class_col: str, label_name: str) -> DataFrame:
-    labelled = lane_state.withColumn(label_name, class_label(class_col)).where(F.col(label_name).isNotNull())
-    return labelled.groupBy(label_name).agg(
-        F.sum("records").alias("records"),
-        F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("avg_score"),
-    )
-
-
 def _labelled_mean(rows: DataFrame, class_col: str, label_name: str) -> DataFrame:
     labelled = rows.withColumn(label_name, class_label(class_col)).where(F.col(label_name).isNotNull())
     return labelled.groupBy(label_name).agg(F.count(F.lit(1)).alias("records"), F.avg("score").alias("avg_score"))
@@ -216,22 +208,30 @@ def dest_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 def sending_vs_receiving(lanes: DataFrame, target: float = TARGET_PCT) -> DataFrame:
     """On-time percent by class as sender and as receiver, beside the target.
 
-    Both directions roll up one small per-lane aggregate, so the lines are
-    scanned once (the two branches share the same exchange).
+    One small per-lane aggregate is computed from a single scan; each lane
+    row then stands for both directions (exploded into a sending and a
+    receiving row), and one more aggregate rolls them up by direction and
+    label.
     """
-    state = _lane_state(lanes)
-
-    def side(class_col: str, direction: str) -> DataFrame:
-        rolled = _direction(state, class_col, "class_label")
-        return rolled.select(
-            F.lit(direction).alias("direction"),
-            "class_label",
-            "records",
-            as_percent("avg_score").alias("avg_score_pct"),
-            F.lit(float(target)).alias("target_pct"),
+    directions = F.explode(
+        F.array(
+            F.struct(F.lit(SENDING_LABEL).alias("direction"), class_label("rural_urban").alias("class_label")),
+            F.struct(F.lit(RECEIVING_LABEL).alias("direction"), class_label("dest_class").alias("class_label")),
         )
-
-    return side("rural_urban", SENDING_LABEL).unionByName(side("dest_class", RECEIVING_LABEL))
+    )
+    sides = _lane_state(lanes).select(directions.alias("side"), "records", "score_sum", "score_n")
+    rolled = (
+        sides.where(F.col("side.class_label").isNotNull())
+        .groupBy(F.col("side.direction").alias("direction"), F.col("side.class_label").alias("class_label"))
+        .agg(F.sum("records").alias("records"), F.sum("score_sum").alias("score_sum"), F.sum("score_n").alias("score_n"))
+    )
+    return rolled.select(
+        "direction",
+        "class_label",
+        "records",
+        as_percent(F.try_divide(F.col("score_sum"), F.col("score_n"))).alias("avg_score_pct"),
+        F.lit(float(target)).alias("target_pct"),
+    )
 
 
 SENDING_VS_RECEIVING_SQL = ENRICHED_ROWS_SQL + """
