@@ -211,3 +211,33 @@ def test_one_replayed_batch_equals_one_pairwise_merge(spark):
     replayed = {r.k: (r.n, r.m) for r in replay_pairwise(start, batch, ["k"], "n", ["m"], "pos").collect()}
     merged = {r.k: (r.n, r.m) for r in merge_pairwise(start, batch.drop("pos"), ["k"], "n", ["m"]).collect()}
     assert replayed == merged
+
+
+def _listing(spark, names):
+    return spark.createDataFrame([(n,) for n in names], "path string").selectExpr(
+        "path", "CAST(NULL AS BIGINT) AS size_bytes", "CAST(NULL AS TIMESTAMP) AS modified_at")
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_batching_exact_equals_full_run_and_summaries_agree(spark, tmp_path, seed):
+    import random
+
+    rnd = random.Random(seed)
+    zips, lines = zips_frame(spark), lines_frame(spark)
+    names = list(FILE_ORDER)
+    rnd.shuffle(names)
+    cuts = sorted(rnd.sample(range(1, len(names)), rnd.randint(0, len(names) - 1)))
+    batches = [names[a:b] for a, b in zip([0, *cuts], [*cuts, len(names)])]
+    store = SummaryStore(spark, str(tmp_path / "state"))
+    landed = []
+    for batch in batches:
+        landed += batch
+        refresh(store, _listing(spark, landed), lines, zips, mode=EXACT)
+    assert not refresh(store, _listing(spark, landed), lines, zips).committed
+    _close_rows(_classes(store.class_summary()), _classes(class_summary(enrich(lines, zips))))
+    totals = [
+        store.class_summary().agg({"total_records": "sum"}).first()[0],
+        store.district_summary().agg({"records": "sum"}).first()[0],
+        store.product_summary().agg({"records": "sum"}).first()[0],
+    ]
+    assert totals == [7, 7, 7]
