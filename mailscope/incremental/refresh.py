@@ -38,7 +38,7 @@ from mailscope.operators.aggregates import (
     product_summary_from_state,
     rollup_state,
 )
-from mailscope.operators.enrich import classify_destination, enrich
+from mailscope.operators.classify import classify_destination, enrich
 from mailscope.operators.filesets import extract_files, unseen_files
 from mailscope.operators.merge import merge_exact, merge_pairwise
 from mailscope.incremental.store import EXACT, MODES, PAIRWISE, SummaryStore

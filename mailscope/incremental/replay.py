@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.operators.enrich import enrich
+from mailscope.operators.classify import enrich
 from mailscope.operators.filesets import extract_files, unseen_files
 from mailscope.operators.merge import replay_pairwise
 from mailscope.plans.enriched_sql import ENRICHED_ROWS_SQL

@@ -56,36 +56,45 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: tuple[int | None, str | None] | None = None
 
     # --- commits --------------------------------------------------------
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame:
+        """The commit log: one row per committed version (empty for a new store)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
         except AnalysisException as err:
             if _missing(err):
-                return None
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
+    def _latest(self) -> tuple[int | None, str | None]:
+        """Highest committed version and the store's mode, read once per commit.
+
+        The log holds one small row per refresh; one aggregate reads both.
+        """
+        if self._log is None:
+            row = self.commits().agg(
+                F.max("version").alias("version"),
+                F.min_by("mode", "version").alias("mode"),
+            ).first()
+            self._log = (row["version"], row["mode"])
+        return self._log
+
     def committed_version(self) -> int | None:
         """Highest committed version, or None when nothing was ever committed."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+        return self._latest()[0]
 
     def mode(self) -> str | None:
         """The merge mode fixed at the first commit, or None for an empty store."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        first = commits.orderBy("version").select("mode").first()
-        return None if first is None else first[0]
+        return self._latest()[1]
 
     def commit(self, version: int, mode: str, new_files: int, raw_rows: int | None) -> None:
         """Publish a fully written version."""
         row = [(version, mode, datetime.now(timezone.utc), new_files, raw_rows)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/commits")
+        self._log = None
 
     # --- tables ---------------------------------------------------------
 

@@ -12,7 +12,7 @@ from mailscope.operators.aggregates import (
     rural_district_summary,
     summarize,
 )
-from mailscope.operators.enrich import (
+from mailscope.operators.classify import (
     classify_destination,
     classify_origin,
     enrich,

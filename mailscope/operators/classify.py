@@ -78,9 +78,21 @@ def zip_key_stats(zips: DataFrame) -> DataFrame:
     )
 
 
+# Size checks already made in this process, by the dimension plan's semantic
+# hash and bound, so a query with several lookups of one list counts it once.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def _fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """Size check before a broadcast: a count of the (small) dimension."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """Size check before a broadcast: at most ``max_rows`` rows, counted (and remembered).
+
+    The count stops at ``max_rows + 1``, so checking a list that turned out
+    too large costs no more than the bound.
+    """
+    key = (dim.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def lookup_join(

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailscope.operators.enrich import enrich
+from mailscope.operators.classify import enrich
 from mailscope.plans.enriched_sql import ENRICHED_ROWS_SQL
 from mailscope.plans.reports import class_report, product_report, worst_rural_districts
 from mailscope.session import new_run_dir

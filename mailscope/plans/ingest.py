@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.operators.enrich import with_key_stats
+from mailscope.operators.classify import with_key_stats
 from mailscope.operators.filesets import extract_files, line_counts, ordered_backlog, unseen_files
 from mailscope.operators.quality import reliable
 from mailscope.sources.tables import TableSet

@@ -1,6 +1,6 @@
 """Reports over the cleaned, classified measurement lines.
 
-Each report is a function of the enriched rows (``operators.enrich``) and a
+Each report is a function of the enriched rows (``operators.classify.enrich``) and a
 ``*_from_tables(spark, folder)`` job that reads the tables of a folder. Every
 report is one scan of the lines with the ZIP list broadcast, followed by a
 partial and a final aggregate; nothing is collected to the driver.
@@ -26,7 +26,7 @@ from mailscope.operators.aggregates import (
     rural_district_summary,
     summarize,
 )
-from mailscope.operators.enrich import classify_destination, enrich
+from mailscope.operators.classify import classify_destination, enrich
 from mailscope.operators.quality import only_class
 from mailscope.operators.rankings import lowest_n
 from mailscope.plans.dashboard import worst_products

@@ -1,7 +1,7 @@
 """Column names, schemas and fixed values shared by every job.
 
-Values here are part of the data contract of the measurement extracts and of
-the dashboard, so they are stated once, in plain text.
+Values here are fixed by the format of the measurement extracts, the ZIP
+list and the dashboard's labels, so they are stated once, in plain text.
 """
 
 from __future__ import annotations

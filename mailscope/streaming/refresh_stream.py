@@ -29,7 +29,7 @@ from mailscope.operators.aggregates import (
     measure_state,
     product_summary_from_state,
 )
-from mailscope.operators.enrich import classify_destination, enrich
+from mailscope.operators.classify import classify_destination, enrich
 from mailscope.schemas import EXTRACT_HEADER
 from mailscope.sources.extracts import read_extract_stream
 

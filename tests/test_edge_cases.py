@@ -8,7 +8,7 @@ import pytest
 from edge import lines_frame, zips_frame
 
 from mailscope.operators.aggregates import class_summary
-from mailscope.operators.enrich import classify_destination, enrich
+from mailscope.operators.classify import classify_destination, enrich
 from mailscope.plans import dashboard, reports
 from mailscope.plans.ingest import new_batch_row_counts
 

@@ -8,7 +8,7 @@ import io
 from edge import FILE_ORDER, land_edge_file, lines_frame, zips_frame
 
 from mailscope.__main__ import main
-from mailscope.operators.enrich import enrich
+from mailscope.operators.classify import enrich
 from mailscope.plans.full_analysis import full_analysis_from_extracts
 
 

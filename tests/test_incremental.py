@@ -10,7 +10,7 @@ from edge import FILE_ORDER, land_edge_file, lines_frame, write_extract, zips_fr
 from mailscope.incremental.refresh import refresh, refresh_landing, stage_refresh
 from mailscope.incremental.store import EXACT, PAIRWISE, SummaryStore
 from mailscope.operators.aggregates import class_summary, district_summary, product_summary
-from mailscope.operators.enrich import enrich
+from mailscope.operators.classify import enrich
 from mailscope.operators.merge import merge_pairwise, replay_pairwise
 
 
@@ -163,7 +163,7 @@ def test_adopted_state_keeps_ledger_order_and_marks_new_names(spark, tmp_path):
 
 
 def _fold(start, batches):
-    """Sequential reference: one stacked mean per batch, as a merge-by-merge loop."""
+    """Brute force: one stacked mean per batch, merge by merge, in plain Python."""
     state = dict(start)
     for batch in batches:
         for key, (count, mean) in batch.items():

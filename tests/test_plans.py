@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from mailscope.operators.enrich import lookup_join, zip_dimension
+from mailscope.operators.classify import lookup_join, zip_dimension
 from mailscope.functions.zips import zip_key
 from mailscope.plans import checks, dashboard, reports
 from mailscope.plans.ingest import download_backlog_from_tables

@@ -7,7 +7,7 @@ import math
 from edge import FILE_ORDER, land_edge_file, lines_frame, write_extract, zips_frame
 
 from mailscope.operators.aggregates import class_summary, district_summary
-from mailscope.operators.enrich import enrich
+from mailscope.operators.classify import enrich
 from mailscope.streaming.refresh_stream import read_stream_summary, start_enriched_stream, start_summary_stream
 
 
