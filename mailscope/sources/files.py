@@ -42,7 +42,12 @@ def _missing(err: AnalysisException) -> bool:
 
 
 def _json_array(spark: SparkSession, path: str, element: str) -> DataFrame:
-    """Elements of a JSON array document with their positions."""
+    """Elements of a JSON array document with their positions.
+
+    A single JSON document cannot be split, so one task parses each file;
+    these are lists of file names (metadata), and the summary store keeps
+    its own ledger in Parquet.
+    """
     doc = spark.read.text(path, wholetext=True)
     return doc.select(F.posexplode(F.from_json("value", f"array<{element}>")).alias("pos", "item"))
 
