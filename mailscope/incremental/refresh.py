@@ -41,15 +41,17 @@ from mailscope.operators.aggregates import (
 from mailscope.operators.classify import classify_destination, enrich
 from mailscope.operators.filesets import extract_files, unseen_files
 from mailscope.operators.merge import merge_exact, merge_pairwise
+from mailscope.functions.files import file_uri
 from mailscope.incremental.store import EXACT, MODES, PAIRWISE, SummaryStore
 from mailscope.operators.rankings import with_global_rank
 from mailscope.sources.extracts import scan_extract_files
 from mailscope.sources.files import list_landed_files
 
 # Measurement lines of a refresh: either all lines with their ``source_file``
-# (the batch is picked by a semi join), or a reader that is given the batch's
-# file names and reads only those files.
-LineSource = DataFrame | Callable[[list[str]], DataFrame]
+# (the batch is picked by a semi join; a table partitioned by source_file
+# then gets dynamic partition pruning), or a reader that is given the batch's
+# file names (a DataFrame with ``source_file``) and reads only those files.
+LineSource = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,7 @@ def _batch_state(lines: DataFrame, zips: DataFrame) -> DataFrame:
 def _batch_lines(lines: LineSource, batch_files: DataFrame) -> DataFrame:
     if isinstance(lines, DataFrame):
         return lines.join(batch_files, "source_file", "left_semi")
-    # Only the batch's file names reach the driver, to name the files to read.
-    names = [row[0] for row in batch_files.collect()]
-    return lines(names)
+    return lines(batch_files)
 
 
 def _observed_rows(observed: Observation, batch_lines: DataFrame) -> int:
@@ -186,12 +186,13 @@ def refresh_landing(
     spark: SparkSession, store: SummaryStore, landing: str, zips: DataFrame, mode: str | None = None
 ) -> RefreshOutcome:
     """Refresh from a landing folder of gzipped CSV extracts, reading only the new files."""
-    base = landing.rstrip("/")
 
-    def read_named(names: list[str]) -> DataFrame:
-        return scan_extract_files(spark, [f"{base}/{name}" for name in names])
+    def read_batch(batch_files: DataFrame) -> DataFrame:
+        # Only the batch's file locations reach the driver, to name the files to read.
+        uris = batch_files.select(file_uri(landing, "source_file").alias("uri")).collect()
+        return scan_extract_files(spark, [row.uri for row in uris])
 
-    return refresh(store, list_landed_files(spark, landing), read_named, zips, mode)
+    return refresh(store, list_landed_files(spark, landing), read_batch, zips, mode)
 
 
 __all__ = ["LineSource", "RefreshOutcome", "StagedRefresh", "refresh", "refresh_landing", "stage_refresh"]
