@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mailscope.operators.classify import enrich
 from mailscope.operators.filesets import extract_files, unseen_files
 from mailscope.operators.merge import replay_pairwise
+from mailscope.operators.sizing import bounded_broadcast
 from mailscope.plans.enriched_sql import ENRICHED_ROWS_SQL
 from mailscope.sources.tables import TableSet
 
@@ -39,7 +40,7 @@ def daily_pairwise_replay(
     pending = unseen_files(extract_files(listing), ledger).select(
         F.col("path").alias("source_file"), utc_day("modified_at").alias("landing_day")
     )
-    batch_lines = lines.join(pending, "source_file")
+    batch_lines = lines.join(bounded_broadcast(pending), "source_file")
     enriched = enrich(batch_lines, zips)
     per_day = enriched.groupBy("landing_day", "rural_urban").agg(
         F.count(F.lit(1)).alias("total_records"),

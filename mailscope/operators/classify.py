@@ -23,14 +23,10 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.zips import zip_key
 from mailscope.operators.quality import keep_reliable
+from mailscope.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast
 from mailscope.schemas import ENRICHED_COLUMNS, MAX_MOE, SENTINEL_ZIP
 from mailscope.sources.extracts import normalize_lines
 
-# Largest ZIP list broadcast to every task. A national list holds about
-# 42,000 codes; this bound leaves ample room for repeats and is a few tens of
-# megabytes at most.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Number of salt values used when the list is too large to broadcast.
 SALT_BUCKETS = 32
 
@@ -78,23 +74,6 @@ def zip_key_stats(zips: DataFrame) -> DataFrame:
     )
 
 
-# Size checks already made in this process, by the dimension plan's semantic
-# hash and bound, so a query with several lookups of one list counts it once.
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def _fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """Size check before a broadcast: at most ``max_rows`` rows, counted (and remembered).
-
-    The count stops at ``max_rows + 1``, so checking a list that turned out
-    too large costs no more than the bound.
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
 def lookup_join(
     facts: DataFrame,
     fact_key,
@@ -111,7 +90,7 @@ def lookup_join(
     row with its key, so the result does not depend on the salt.
     """
     keyed = facts.withColumn("_fact_key", fact_key)
-    if _fits_broadcast(dim, max_rows):
+    if fits_broadcast(dim, max_rows):
         joined = keyed.join(F.broadcast(dim), keyed["_fact_key"] == dim[KEY], "left")
         return joined.drop("_fact_key", KEY)
     salted_facts = keyed.withColumn("_salt", (F.rand(seed=17) * salt_buckets).cast("int"))

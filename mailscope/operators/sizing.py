@@ -1,0 +1,33 @@
+"""Size checks before broadcasting a side of a join.
+
+A broadcast copies one side to every task; it is only safe for a side whose
+size is bounded, and is checked here by counting its rows, stopping at the
+bound. A side over the bound is joined by a shuffle instead, where adaptive
+execution splits a skewed partition (one hot file or key) over several tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast to every task: a ZIP list (about 42,000 codes) or a
+# list of file names fits many times over, in a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+# Checks already made in this process, by the side's semantic hash and bound,
+# so a query with several lookups of one table counts it once.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
+def fits_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``side`` has at most ``max_rows`` rows (counted once, remembered)."""
+    key = (side.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = side.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when its size is within the bound, else unchanged."""
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mailscope.operators.classify import with_key_stats
 from mailscope.operators.filesets import extract_files, line_counts, ordered_backlog, unseen_files
 from mailscope.operators.quality import reliable
+from mailscope.operators.sizing import bounded_broadcast
 from mailscope.sources.tables import TableSet
 
 
@@ -43,7 +44,7 @@ def unprocessed_files(listing: DataFrame, ledger: DataFrame, lines: DataFrame) -
     """Landed extract files not yet folded in, and how many lines each holds (0 if header-only)."""
     pending = new_files(listing, ledger).select("path", "modified_at")
     pending_lines = lines.select("source_file").join(
-        pending.select(F.col("path").alias("source_file")), "source_file", "left_semi"
+        bounded_broadcast(pending.select(F.col("path").alias("source_file"))), "source_file", "left_semi"
     )
     counts = line_counts(pending_lines).withColumnRenamed("source_file", "path")
     return pending.join(counts, "path", "left").select(
@@ -133,7 +134,7 @@ def new_batch_row_counts(listing: DataFrame, ledger: DataFrame, lines: DataFrame
     """
     pending = new_files(listing, ledger)
     n_files = pending.agg(F.count(F.lit(1))).scalar()
-    batch = lines.join(pending.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    batch = lines.join(bounded_broadcast(pending.select(F.col("path").alias("source_file"))), "source_file", "left_semi")
     stats = with_key_stats(batch, zips)
     clean = reliable()
     listings = F.coalesce(F.col("listings"), F.lit(0))

@@ -163,7 +163,7 @@ def test_class_spellings_stay_separate(spark):
 
 
 @pytest.mark.parametrize("value,decimals,text", [(81.25, 1, "81.2"), (2.675, 2, "2.67"), (-24.0, 1, "-24.0"),
-                                                 (1234.5, 0, "1234"), (0.05, 1, "0.1")])
+                                                 (1234.5, 0, "1234"), (0.05, 1, "0.1"), (-0.04, 1, "-0.0")])
 def test_display_rounding_matches_half_even_on_binary_value(spark, value, decimals, text):
     from mailscope.functions.display import format_fixed
 
