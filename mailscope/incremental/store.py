@@ -30,6 +30,7 @@ from mailscope.operators.aggregates import (
     district_summary_from_state,
     product_summary_from_state,
 )
+from mailscope.sources.sinks import write_parquet_tables
 from mailscope.schemas import (
     CLASS_SUMMARY_SCHEMA,
     DISTRICT_SUMMARY_SCHEMA,
@@ -102,9 +103,8 @@ class SummaryStore:
         return f"{self.root}/{name}/version={version}"
 
     def stage(self, version: int, tables: dict[str, DataFrame]) -> None:
-        """Write (or rewrite) tables of an uncommitted version."""
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(name, version))
+        """Write (or rewrite) tables of an uncommitted version, concurrently."""
+        write_parquet_tables({self.path(name, version): df for name, df in tables.items()})
 
     def read(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(name, version))

@@ -32,6 +32,7 @@ from mailscope.operators.aggregates import (
 from mailscope.operators.classify import classify_destination, enrich
 from mailscope.schemas import EXTRACT_HEADER
 from mailscope.sources.extracts import read_extract_stream
+from mailscope.sources.sinks import write_parquet_tables
 
 SUMMARY_TABLES = ("state", "class", "district", "product")
 
@@ -67,9 +68,13 @@ def start_summary_stream(
         # idempotent if a batch is replayed after a failure.
         batch.write.mode("overwrite").parquet(f"{target}/state")
         written = batch.sparkSession.read.parquet(f"{target}/state")
-        class_summary_from_state(written).write.mode("overwrite").parquet(f"{target}/class")
-        district_summary_from_state(written).write.mode("overwrite").parquet(f"{target}/district")
-        product_summary_from_state(written).write.mode("overwrite").parquet(f"{target}/product")
+        write_parquet_tables(
+            {
+                f"{target}/class": class_summary_from_state(written),
+                f"{target}/district": district_summary_from_state(written),
+                f"{target}/product": product_summary_from_state(written),
+            }
+        )
 
     writer = (
         state.writeStream.outputMode("complete")
