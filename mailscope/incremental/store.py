@@ -61,26 +61,32 @@ class SummaryStore:
 
     # --- commits --------------------------------------------------------
 
-    def commits(self) -> DataFrame:
-        """The commit log: one row per committed version (empty for a new store)."""
+    def _commit_log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
         except AnalysisException as err:
             if _missing(err):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+                return None
             raise
 
+    def commits(self) -> DataFrame:
+        """The commit log: one row per committed version (empty for a new store)."""
+        log = self._commit_log()
+        return self.spark.createDataFrame([], COMMIT_SCHEMA) if log is None else log
+
     def _latest(self) -> tuple[int | None, str | None]:
         """Highest committed version and the store's mode, read once per commit.
 
         The log holds one small row per refresh; one aggregate reads both.
+        A store without a log has committed nothing, which needs no job.
         """
         if self._log is None:
-            row = self.commits().agg(
-                F.max("version").alias("version"),
-                F.min_by("mode", "version").alias("mode"),
-            ).first()
-            self._log = (row["version"], row["mode"])
+            log = self._commit_log()
+            if log is None:
+                self._log = (None, None)
+            else:
+                row = log.agg(F.max("version").alias("version"), F.min_by("mode", "version").alias("mode")).first()
+                self._log = (row["version"], row["mode"])
         return self._log
 
     def committed_version(self) -> int | None:
