@@ -118,3 +118,27 @@ def test_summary_csv_reads_an_empty_name_as_null(spark, tmp_path):
 def test_missing_summary_folder_reads_empty(spark, tmp_path):
     schema = "prodt string, rural_urban string, records bigint, avg_score double"
     assert scan_summary(spark, str(tmp_path / "nothing"), schema).count() == 0
+
+
+def test_measurement_table_round_trips_through_gzipped_extracts(spark, data_dir, tmp_path):
+    from mailscope.sources.extracts import normalize_lines
+    from mailscope.sources.tables import TableSet
+
+    lines = TableSet(spark, str(data_dir / "sf0.001")).measurements
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    (
+        lines.repartition("source_file")
+        .write.partitionBy("source_file")
+        .option("header", "true")
+        .option("compression", "gzip")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(str(staging))
+    )
+    landing.mkdir()
+    for part_dir in staging.glob("source_file=*"):
+        (part,) = part_dir.glob("*.csv.gz")
+        part.rename(landing / part_dir.name.split("=", 1)[1])
+    back = scan_extracts(spark, str(landing))
+    assert back.columns == lines.columns
+    assert _rows(back) == _rows(normalize_lines(lines))
