@@ -8,6 +8,7 @@ Commands:
 - ``stream``: keep the summaries current with Structured Streaming.
 - ``export``: write a store's committed summaries as CSV folders.
 - ``report``: run one report over a folder of Parquet tables and print it.
+- ``dashboard``: run one report as a roll-up of an exact store's measure state.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import sys
 
 from mailscope.incremental.refresh import refresh_landing
 from mailscope.incremental.store import EXACT, PAIRWISE, SummaryStore
-from mailscope.plans import checks, dashboard, ingest, reports
+from mailscope.plans import checks, dashboard, ingest, reports, state_reports
 from mailscope.plans.export import export_summaries
 from mailscope.plans.full_analysis import full_analysis_from_extracts
 from mailscope.session import build_session
@@ -33,6 +34,14 @@ REPORTS = {
 }
 
 
+# Reports runnable as roll-ups of the measure state.
+STATE_REPORTS = {
+    name: fn
+    for name, fn in vars(state_reports).items()
+    if callable(fn) and not name.startswith("_") and name in REPORTS
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="mailscope", description=__doc__.splitlines()[0])
     p.add_argument("--master", help="Spark master (default: as launched)")
@@ -62,6 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     ex.add_argument("--state", required=True)
     ex.add_argument("--out", required=True)
 
+    db = sub.add_parser("dashboard", help="run one report from an exact store's measure state")
+    db.add_argument("name", choices=sorted(STATE_REPORTS))
+    db.add_argument("--state", required=True, help="summary store folder kept in exact mode")
+    db.add_argument("--rows", type=int, default=50)
+
     rp = sub.add_parser("report", help="run one report over a folder of Parquet tables")
     rp.add_argument("name", choices=sorted(REPORTS))
     rp.add_argument("--tables", required=True)
@@ -98,6 +112,12 @@ def main(argv: list[str] | None = None) -> int:
             },
             args.out,
         )
+    elif args.command == "dashboard":
+        store = SummaryStore(spark, args.state)
+        if store.mode() != EXACT:
+            raise SystemExit(f"{args.state} keeps {store.mode()} summaries; dashboards need an exact store")
+        state = store.read("state", store.committed_version())
+        STATE_REPORTS[args.name](state).show(args.rows, truncate=False)
     elif args.command == "report":
         REPORTS[args.name](spark, args.tables).show(args.rows, truncate=False)
     return 0

@@ -36,3 +36,18 @@ def test_command_line_report(spark, data_dir):
     with contextlib.redirect_stdout(buf):
         code = main(["report", "class_report", "--tables", str(data_dir / "sf0.001")])
     assert code == 0 and "total_records" in buf.getvalue()
+
+
+def test_command_line_dashboard_from_an_exact_store(spark, tmp_path):
+    from mailscope.incremental.refresh import refresh_landing
+    from mailscope.incremental.store import EXACT, SummaryStore
+
+    landing = tmp_path / "landing"
+    for name in FILE_ORDER:
+        land_edge_file(landing, name)
+    store_dir = str(tmp_path / "state")
+    refresh_landing(spark, SummaryStore(spark, store_dir), str(landing), zips_frame(spark), mode=EXACT)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        code = main(["dashboard", "worst_rural_districts", "--state", store_dir])
+    assert code == 0 and "North" in buf.getvalue() and "West" in buf.getvalue()
