@@ -62,3 +62,19 @@ def test_enriched_stream_appends_each_line_once_across_restarts(spark, tmp_path)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in enrich(lines_frame(spark), zips).collect())
     assert got == want
+
+
+def test_stream_state_serves_the_state_reports(spark, tmp_path):
+    from mailscope.operators.classify import classify_destination
+    from mailscope.plans import reports
+    from mailscope.plans import state_reports
+
+    landing, checkpoint, out = tmp_path / "landing", str(tmp_path / "ck"), str(tmp_path / "out")
+    zips = zips_frame(spark)
+    for name in FILE_ORDER:
+        land_edge_file(landing, name)
+    _run(start_summary_stream(spark, str(landing), zips, checkpoint, out))
+    state = read_stream_summary(spark, out, "state")
+    lanes = classify_destination(enrich(lines_frame(spark), zips), zips)
+    _assert_close(_keyed(state_reports.lane_summary(state), 2), _keyed(reports.lane_summary(lanes), 2))
+    _assert_close(_keyed(state_reports.sending_vs_receiving(state), 2), _keyed(reports.sending_vs_receiving(lanes), 2))
