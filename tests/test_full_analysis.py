@@ -17,6 +17,7 @@ def test_full_run_from_csv_writes_the_enriched_table_and_reports_from_it(spark,
     for name in FILE_ORDER:
         land_edge_file(landing, name)
     zip_csv = tmp_path / "zips.csv"
+    # A ZIP list made up for the test.
     zip_csv.write_text("ZIP_CODE,FORHP_Rural_approximation\n00501,Yes\n59001,Yes\n10001,No\n")
     out = tmp_path / "enriched"
     result = full_analysis_from_extracts(spark, str(landing), str(zip_csv), str(out))

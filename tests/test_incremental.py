@@ -140,6 +140,7 @@ def test_corrupt_commit_log_raises(spark, tmp_path):
     landing, store = tmp_path / "landing", SummaryStore(spark, str(tmp_path / "state"))
     land_edge_file(landing, "extract1.gz")
     refresh_landing(spark, store, str(landing), zips_frame(spark))
+    # Deliberately corrupt the commit log for the test.
     for part in (tmp_path / "state" / "commits").glob("*.parquet"):
         part.write_bytes(b"not parquet")
     with pytest.raises(Exception):

@@ -62,6 +62,7 @@ def test_spaces_and_case_are_kept(spark, tmp_path):
 
 def test_zip_list_csv_keeps_codes_as_strings(spark, tmp_path):
     path = tmp_path / "zips.csv"
+    # A ZIP list made up for the test: a padded code, an unpadded one with a spaced flag, a missing flag.
     path.write_text("ZIP_CODE,FORHP_Rural_approximation\n00501,Yes\n501,No \n10001,\n")
     got = [tuple(r) for r in scan_zip_classes(spark, str(path)).collect()]
     assert got == [("00501", "Yes"), ("501", "No "), ("10001", None)]
@@ -78,6 +79,7 @@ def test_listing_reports_relative_names_sizes_and_times(spark, tmp_path):
 
 def test_manifest_json_array_keeps_positions_and_repeats(spark, tmp_path):
     path = tmp_path / "index.json"
+    # A published file list made up for the test, with a repeated name.
     path.write_text(json.dumps([{"path": "extract3.gz"}, {"path": "extract1.gz"}, {"path": "extract3.gz"}]))
     got = [tuple(r) for r in scan_manifest(spark, str(path)).orderBy("entry_no").collect()]
     assert got == [(0, "extract3.gz"), (1, "extract1.gz"), (2, "extract3.gz")]
@@ -85,6 +87,7 @@ def test_manifest_json_array_keeps_positions_and_repeats(spark, tmp_path):
 
 def test_ledgers_json_and_lines(spark, tmp_path):
     js = tmp_path / "processed.json"
+    # Ledgers made up for the test, with a repeat and a blank line.
     js.write_text(json.dumps(["extract1.gz", "extract2.gz", "extract1.gz"]))
     got = [r.path for r in scan_ledger(spark, str(js), "json").orderBy("entry_no").collect()]
     assert got == ["extract1.gz", "extract2.gz", "extract1.gz"]
