@@ -52,3 +52,24 @@ def test_command_line_dashboard_from_an_exact_store(spark, tmp_path):
     with contextlib.redirect_stdout(buf):
         code = main(["dashboard", "worst_rural_districts", "--state", store_dir])
     assert code == 0 and "North" in buf.getvalue() and "West" in buf.getvalue()
+
+
+def test_command_line_full_run_refresh_export_and_stream(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for name in FILE_ORDER:
+        land_edge_file(landing, name)
+    zip_csv = tmp_path / "zips.csv"
+    # A ZIP list made up for the test.
+    zip_csv.write_text("ZIP_CODE,FORHP_Rural_approximation\n00501,Yes\n59001,Yes\n10001,No\n")
+    common = ["--landing", str(landing), "--zips", str(zip_csv)]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        assert main(["full-analysis", *common, "--out", str(tmp_path / "enriched")]) == 0
+        assert main(["refresh", *common, "--state", str(tmp_path / "state"), "--mode", "exact"]) == 0
+        assert main(["export", "--state", str(tmp_path / "state"), "--out", str(tmp_path / "results")]) == 0
+        assert main(["stream", *common, "--checkpoint", str(tmp_path / "ck"), "--out", str(tmp_path / "out")]) == 0
+    text = buf.getvalue()
+    assert "Worst rural districts" in text and "committed=True" in text
+    for name in ("rural_urban_summary", "district_summary", "mailtype_summary"):
+        assert any(p.suffix == ".csv" for p in (tmp_path / "results" / name).iterdir())
+    assert spark.read.parquet(str(tmp_path / "out" / "class")).count() == 3
