@@ -78,3 +78,18 @@ def test_stream_state_serves_the_state_reports(spark, tmp_path):
     lanes = classify_destination(enrich(lines_frame(spark), zips), zips)
     _assert_close(_keyed(state_reports.lane_summary(state), 2), _keyed(reports.lane_summary(lanes), 2))
     _assert_close(_keyed(state_reports.sending_vs_receiving(state), 2), _keyed(reports.sending_vs_receiving(lanes), 2))
+
+
+def test_rewritten_file_name_is_not_read_again(spark, tmp_path):
+    landing, checkpoint, out = tmp_path / "landing", str(tmp_path / "ck"), str(tmp_path / "out")
+    zips = zips_frame(spark)
+    land_edge_file(landing, "extract1.gz", mtime=1_700_000_000)
+    _run(start_summary_stream(spark, str(landing), zips, checkpoint, out))
+    before = _keyed(read_stream_summary(spark, out, "class"), 1)
+    # Rewrite the same name with made-up rows and a newer time; the stream must ignore it.
+    write_extract(landing, "extract1.gz", [["00501", "10001", "North", "Letters", "0.1", "0.1", "1", "0.01"]] * 5,
+                  mtime=1_800_000_000)
+    land_edge_file(landing, "extract2.gz", mtime=1_800_000_100)
+    _run(start_summary_stream(spark, str(landing), zips, checkpoint, out))
+    after = _keyed(read_stream_summary(spark, out, "class"), 1)
+    assert sum(v[0] for v in after.values()) == sum(v[0] for v in before.values()) + 3
