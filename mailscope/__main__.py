@@ -7,6 +7,7 @@ Commands:
 - ``refresh``: fold newly landed extracts into a summary store.
 - ``stream``: keep the summaries current with Structured Streaming.
 - ``export``: write a store's committed summaries as CSV folders.
+- ``adopt``: start a summary store from exported CSV summaries and a JSON ledger.
 - ``report``: run one report over a folder of Parquet tables and print it.
 - ``dashboard``: run one report as a roll-up of an exact store's measure state.
 """
@@ -19,9 +20,11 @@ import sys
 from mailscope.incremental.refresh import refresh_landing
 from mailscope.incremental.store import EXACT, PAIRWISE, SummaryStore
 from mailscope.plans import checks, dashboard, ingest, reports, state_reports
-from mailscope.plans.export import export_summaries
+from mailscope.plans.export import EXPORTS, export_summaries
 from mailscope.plans.full_analysis import full_analysis_from_extracts
 from mailscope.session import build_session
+from mailscope.sources.files import scan_ledger
+from mailscope.sources.summaries import scan_summary
 from mailscope.sources.zips import scan_zip_classes
 from mailscope.streaming.refresh_stream import start_enriched_stream, start_summary_stream
 
@@ -71,6 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     ex.add_argument("--state", required=True)
     ex.add_argument("--out", required=True)
 
+    ad = sub.add_parser("adopt", help="start a store from CSV summary folders and a JSON ledger")
+    ad.add_argument("--results", required=True, help="folder holding rural_urban_summary/, district_summary/, "
+                                                     "mailtype_summary/")
+    ad.add_argument("--ledger", required=True, help="JSON array of processed file names")
+    ad.add_argument("--state", required=True, help="new summary store folder")
+
     db = sub.add_parser("dashboard", help="run one report from an exact store's measure state")
     db.add_argument("name", choices=sorted(STATE_REPORTS))
     db.add_argument("--state", required=True, help="summary store folder kept in exact mode")
@@ -112,6 +121,13 @@ def main(argv: list[str] | None = None) -> int:
             },
             args.out,
         )
+    elif args.command == "adopt":
+        store = SummaryStore(spark, args.state)
+        base = args.results.rstrip("/")
+        summaries = {name: scan_summary(spark, f"{base}/{name}", schema) for name, schema in EXPORTS.items()}
+        version = store.adopt(summaries["rural_urban_summary"], summaries["district_summary"],
+                              summaries["mailtype_summary"], scan_ledger(spark, args.ledger, "json"))
+        print(f"adopted as version {version}")
     elif args.command == "dashboard":
         store = SummaryStore(spark, args.state)
         if store.mode() != EXACT:

@@ -73,3 +73,28 @@ def test_command_line_full_run_refresh_export_and_stream(spark, tmp_path):
     for name in ("rural_urban_summary", "district_summary", "mailtype_summary"):
         assert any(p.suffix == ".csv" for p in (tmp_path / "results" / name).iterdir())
     assert spark.read.parquet(str(tmp_path / "out" / "class")).count() == 3
+
+
+def test_command_line_adopts_exported_summaries_and_a_json_ledger(spark, tmp_path):
+    import json
+
+    from mailscope.incremental.store import SummaryStore
+
+    results = tmp_path / "results"
+    # Stored summaries and a ledger made up for the test.
+    for name, text in {
+        "rural_urban_summary": "rural_urban,total_records,avg_score,avg_days,avg_score_plus_1\nYes,5,0.5,3.0,0.6\n,2,0.4,,0.5\n",
+        "district_summary": "orgn_dist_name,rural_urban,records,avg_score,avg_days\nNorth,Yes,5,0.5,3.0\n",
+        "mailtype_summary": "prodt,rural_urban,records,avg_score\nLetters,Yes,5,0.5\n",
+    }.items():
+        (results / name).mkdir(parents=True)
+        (results / name / "part-00000.csv").write_text(text)
+    ledger = tmp_path / "processed.json"
+    ledger.write_text(json.dumps(["extract1.gz", "extract2.gz"]))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        assert main(["adopt", "--results", str(results), "--ledger", str(ledger), "--state", str(tmp_path / "s")]) == 0
+    store = SummaryStore(spark, str(tmp_path / "s"))
+    assert store.committed_version() == 1
+    assert sorted((r.rural_urban or "", r.total_records) for r in store.class_summary().collect()) == [("", 2), ("Yes", 5)]
+    assert [r.path for r in store.ledger_report().collect()] == ["extract1.gz", "extract2.gz"]
