@@ -113,14 +113,17 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
     elif args.command == "export":
         store = SummaryStore(spark, args.state)
-        export_summaries(
-            {
-                "rural_urban_summary": store.class_summary(),
-                "district_summary": store.district_summary(),
-                "mailtype_summary": store.product_summary(),
-            },
-            args.out,
-        )
+        summaries = {
+            "rural_urban_summary": store.class_summary(),
+            "district_summary": store.district_summary(),
+            "mailtype_summary": store.product_summary(),
+        }
+        if store.mode() == EXACT:
+            # Exact state carries both classes, so the direction chart's summaries come with it.
+            state = store.read("state", store.committed_version())
+            summaries["origin_summary"] = state_reports.origin_summary(state)
+            summaries["dest_summary"] = state_reports.dest_summary(state)
+        export_summaries(summaries, args.out)
     elif args.command == "adopt":
         store = SummaryStore(spark, args.state)
         base = args.results.rstrip("/")

@@ -70,7 +70,7 @@ def test_command_line_full_run_refresh_export_and_stream(spark, tmp_path):
         assert main(["stream", *common, "--checkpoint", str(tmp_path / "ck"), "--out", str(tmp_path / "out")]) == 0
     text = buf.getvalue()
     assert "Worst rural districts" in text and "committed=True" in text
-    for name in ("rural_urban_summary", "district_summary", "mailtype_summary"):
+    for name in ("rural_urban_summary", "district_summary", "mailtype_summary", "origin_summary", "dest_summary"):
         assert any(p.suffix == ".csv" for p in (tmp_path / "results" / name).iterdir())
     assert spark.read.parquet(str(tmp_path / "out" / "class")).count() == 3
 
