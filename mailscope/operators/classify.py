@@ -42,34 +42,35 @@ def zip_dimension(zips: DataFrame) -> DataFrame:
     ).where(F.col(KEY).isNotNull())
 
 
-def zip_key_stats(zips: DataFrame, distinct_flags: bool = False) -> DataFrame:
+def zip_key_stats(zips: DataFrame) -> DataFrame:
     """One row per ZIP key of the list.
 
     ``listings`` counts its rows, ``flagged`` those with a flag,
-    ``has_null_flag`` whether any flag is missing, and ``consensus_flag`` is
-    the flag when every listing carries the same non-null one (the smallest
-    and largest flag agree), else NULL. ``distinct_flags`` (the number of
-    distinct flags as written) is added on request, since a distinct count
-    costs an extra shuffle.
+    ``distinct_flags`` the distinct flags as written, ``has_null_flag``
+    whether any flag is missing, and ``consensus_flag`` is the flag when
+    every listing carries the same non-null one, else NULL.
     """
     flag = F.col("forhp_rural_approximation")
-    aggs = [
-        F.count(F.lit(1)).alias("listings"),
-        F.count(flag).alias("flagged"),
-        F.min(flag).alias("_low_flag"),
-        F.max(flag).alias("_high_flag"),
-    ]
-    if distinct_flags:
-        aggs.append(F.countDistinct(flag).alias("distinct_flags"))
-    stats = zips.select(zip_key("zip_code").alias(KEY), flag).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggs)
-    agree = (F.col("flagged") == F.col("listings")) & (F.col("_low_flag") == F.col("_high_flag"))
+    stats = (
+        zips.select(zip_key("zip_code").alias(KEY), flag)
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count(flag).alias("flagged"),
+            F.countDistinct(flag).alias("distinct_flags"),
+            F.max(flag).alias("_any_flag"),
+        )
+    )
     return stats.select(
         KEY,
         "listings",
         "flagged",
-        *(["distinct_flags"] if distinct_flags else []),
+        "distinct_flags",
         (F.col("flagged") < F.col("listings")).alias("has_null_flag"),
-        F.when(agree, F.col("_high_flag")).alias("consensus_flag"),
+        F.when(
+            (F.col("distinct_flags") == 1) & (F.col("flagged") == F.col("listings")), F.col("_any_flag")
+        ).alias("consensus_flag"),
     )
 
 
