@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     fa.add_argument("--landing", required=True, help="folder of extract*.gz files")
     fa.add_argument("--zips", required=True, help="ZIP list CSV (ZIP_CODE, FORHP_Rural_approximation)")
     fa.add_argument("--out", required=True, help="output folder of the enriched Parquet table")
+    fa.add_argument("--spread", type=int, help="deal lines over this many tasks after the scan (large files)")
 
     rf = sub.add_parser("refresh", help="fold new extracts into a summary store")
     rf.add_argument("--landing", required=True)
@@ -96,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
     if args.command == "full-analysis":
-        result = full_analysis_from_extracts(spark, args.landing, args.zips, args.out)
+        result = full_analysis_from_extracts(spark, args.landing, args.zips, args.out, args.spread)
         for title, df in (("Rural vs urban", result.class_report), ("By mail product", result.product_report),
                           ("Worst rural districts", result.worst_rural_districts)):
             print(f"=== {title} ===")

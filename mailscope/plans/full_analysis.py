@@ -43,8 +43,17 @@ def write_enriched(enriched: DataFrame, out: str) -> None:
     )
 
 
-def full_analysis(lines: DataFrame, zips: DataFrame, out: str) -> FullAnalysis:
-    """Clean and classify all lines, write them to ``out``, and report from the written table."""
+def full_analysis(lines: DataFrame, zips: DataFrame, out: str, spread: int | None = None) -> FullAnalysis:
+    """Clean and classify all lines, write them to ``out``, and report from the written table.
+
+    Gzipped extracts are read one task per file, so one very large file is
+    read by a single task. ``spread`` deals the scanned lines round-robin
+    over that many tasks before classification and the write: the read stays
+    in one task per file, but the rest of the work and the output files are
+    shared evenly. It costs a shuffle of the lines, so it is off by default.
+    """
+    if spread:
+        lines = lines.repartition(spread)
     write_enriched(enrich(lines, zips), out)
     written = lines.sparkSession.read.parquet(out)
     return FullAnalysis(
@@ -55,9 +64,11 @@ def full_analysis(lines: DataFrame, zips: DataFrame, out: str) -> FullAnalysis:
     )
 
 
-def full_analysis_from_extracts(spark: SparkSession, landing: str, zip_list_csv: str, out: str) -> FullAnalysis:
+def full_analysis_from_extracts(
+    spark: SparkSession, landing: str, zip_list_csv: str, out: str, spread: int | None = None
+) -> FullAnalysis:
     """The full run over the gzipped CSV extracts of a landing folder and the ZIP list CSV."""
-    return full_analysis(scan_extracts(spark, landing), scan_zip_classes(spark, zip_list_csv), out)
+    return full_analysis(scan_extracts(spark, landing), scan_zip_classes(spark, zip_list_csv), out, spread)
 
 
 def full_analysis_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,9 @@ def test_full_run_from_csv_writes_the_enriched_table_and_reports_from_it(spark,
     assert [r.rural_urban for r in result.class_report.collect()] == [None, "No", "Yes"]
     assert [r.orgn_dist_name for r in result.worst_rural_districts.collect()] == ["North", "West"]
     assert result.product_report.count() == 4
-    # Rerunning overwrites the table rather than appending to it.
-    again = full_analysis_from_extracts(spark, str(landing), str(zip_csv), str(out))
-    assert again.enriched.count() == len(want)
+    # Rerunning overwrites the table rather than appending to it; spreading changes no row.
+    again = full_analysis_from_extracts(spark, str(landing), str(zip_csv), str(out), spread=4)
+    assert sorted(tuple(r) for r in again.enriched.collect()) == want
 
 
 def test_command_line_report(spark, data_dir):
