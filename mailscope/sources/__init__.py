@@ -16,6 +16,7 @@ from mailscope.sources.files import (
     scan_ledger,
     scan_manifest,
 )
+from mailscope.sources.sinks import write_parquet_tables
 from mailscope.sources.summaries import scan_summary, write_summary
 from mailscope.sources.tables import TableSet, read_table
 from mailscope.sources.zips import scan_zip_classes
@@ -32,5 +33,6 @@ __all__ = [
     "scan_manifest",
     "scan_summary",
     "scan_zip_classes",
+    "write_parquet_tables",
     "write_summary",
 ]
