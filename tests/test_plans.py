@@ -95,3 +95,20 @@ def test_oversized_list_falls_back_to_a_salted_shuffle_join(spark):
     assert "BroadcastHashJoin" not in formatted(joined)
     got = sorted((r.orgn_zip_5, r.rural_urban) for r in joined.collect())
     assert got == [("00501", "Yes"), ("501", "Yes"), ("99999", None)]
+
+
+def test_file_list_over_the_bound_is_joined_without_broadcast(spark):
+    from mailscope.operators.sizing import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame([(f"extract{i % 5}.gz", i) for i in range(50)], "source_file string, n int")
+        files = spark.createDataFrame([("extract1.gz",), ("extract3.gz",)], "source_file string")
+        small = lines.join(bounded_broadcast(files), "source_file", "left_semi")
+        large = lines.join(bounded_broadcast(files, max_rows=1), "source_file", "left_semi")
+        assert "BroadcastHashJoin" in formatted(small)
+        assert "BroadcastHashJoin" not in formatted(large)
+        assert sorted(r.n for r in small.collect()) == sorted(r.n for r in large.collect())
+        assert len(small.collect()) == 20
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
