@@ -128,16 +128,20 @@ def stage_refresh(
     mode = _resolve_mode(store, mode)
     current = store.committed_version()
     ledger = store.ledger(current)
-    pending = unseen_files(extract_files(listing), ledger).select("path")
-    if pending.isEmpty():
-        return None
-    version = (current or 0) + 1
-
-    last_entry = ledger.agg(F.coalesce(F.max("entry_no"), F.lit(-1))).scalar()
-    entries = with_global_rank(pending, ["path"], "_rank").select(
-        (last_entry + F.col("_rank")).cast("bigint").alias("entry_no"), "path"
-    )
-    store.stage(version, {"ledger": entries})
+    # The pending names are read three times below (emptiness, range bounds,
+    # numbering); they are file metadata, cached for this run only.
+    pending = unseen_files(extract_files(listing), ledger).select("path").cache()
+    try:
+        if pending.isEmpty():
+            return None
+        version = (current or 0) + 1
+        last_entry = ledger.agg(F.coalesce(F.max("entry_no"), F.lit(-1))).scalar()
+        entries = with_global_rank(pending, ["path"], "_rank").select(
+            (last_entry + F.col("_rank")).cast("bigint").alias("entry_no"), "path"
+        )
+        store.stage(version, {"ledger": entries})
+    finally:
+        pending.unpersist()
     batch_files = store.read("ledger", version).select(F.col("path").alias("source_file"))
     new_files = batch_files.count()
 
