@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     rf.add_argument("--zips", required=True)
     rf.add_argument("--state", required=True, help="summary store folder")
     rf.add_argument("--mode", choices=[EXACT, PAIRWISE], help="merge mode of a new store (default pairwise)")
+    rf.add_argument("--spread", type=int, help="deal lines over this many tasks after the read (large files)")
 
     st = sub.add_parser("stream", help="keep summaries current with Structured Streaming")
     st.add_argument("--landing", required=True)
@@ -70,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--enriched", action="store_true", help="append enriched lines instead of summaries")
     st.add_argument("--continuous", action="store_true", help="keep polling instead of stopping when caught up")
     st.add_argument("--interval", default="1 minute")
+    st.add_argument("--spread", type=int, help="deal lines over this many tasks after the read (large files)")
 
     ex = sub.add_parser("export", help="write a store's committed summaries as CSV folders")
     ex.add_argument("--state", required=True)
@@ -104,13 +106,14 @@ def main(argv: list[str] | None = None) -> int:
             df.show(20, truncate=False)
     elif args.command == "refresh":
         store = SummaryStore(spark, args.state)
-        outcome = refresh_landing(spark, store, args.landing, scan_zip_classes(spark, args.zips), args.mode)
+        outcome = refresh_landing(spark, store, args.landing, scan_zip_classes(spark, args.zips), args.mode,
+                                  args.spread)
         print(outcome)
     elif args.command == "stream":
         zips = scan_zip_classes(spark, args.zips)
         start = start_enriched_stream if args.enriched else start_summary_stream
         query = start(spark, args.landing, zips, args.checkpoint, args.out,
-                      once=not args.continuous, interval=args.interval)
+                      once=not args.continuous, interval=args.interval, spread=args.spread)
         query.awaitTermination()
     elif args.command == "export":
         store = SummaryStore(spark, args.state)

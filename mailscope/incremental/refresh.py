@@ -188,14 +188,24 @@ def refresh(
 
 
 def refresh_landing(
-    spark: SparkSession, store: SummaryStore, landing: str, zips: DataFrame, mode: str | None = None
+    spark: SparkSession,
+    store: SummaryStore,
+    landing: str,
+    zips: DataFrame,
+    mode: str | None = None,
+    spread: int | None = None,
 ) -> RefreshOutcome:
-    """Refresh from a landing folder of gzipped CSV extracts, reading only the new files."""
+    """Refresh from a landing folder of gzipped CSV extracts, reading only the new files.
+
+    ``spread`` deals the batch's lines over that many tasks after the read,
+    for very large (unsplittable) files.
+    """
 
     def read_batch(batch_files: DataFrame) -> DataFrame:
         # Only the batch's file locations reach the driver, to name the files to read.
         uris = batch_files.select(file_uri(landing, "source_file").alias("uri")).collect()
-        return scan_extract_files(spark, [row.uri for row in uris])
+        lines = scan_extract_files(spark, [row.uri for row in uris])
+        return lines.repartition(spread) if spread else lines
 
     return refresh(store, list_landed_files(spark, landing), read_batch, zips, mode)
 

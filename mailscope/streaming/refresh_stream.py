@@ -37,6 +37,11 @@ from mailscope.sources.sinks import write_parquet_tables
 SUMMARY_TABLES = ("state", "class", "district", "product")
 
 
+def _spread(lines: DataFrame, spread: int | None) -> DataFrame:
+    """Deal lines round-robin over ``spread`` tasks (off when None)."""
+    return lines.repartition(spread) if spread else lines
+
+
 def _trigger(writer, once: bool, interval: str | None):
     if once:
         return writer.trigger(availableNow=True)
@@ -53,13 +58,17 @@ def start_summary_stream(
     once: bool = True,
     interval: str | None = None,
     header=EXTRACT_HEADER,
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Keep the summaries of a landing folder current; returns the running query.
 
     With ``once`` (the default) it processes every file present and stops,
     which suits a scheduled run; otherwise it polls every ``interval``.
+    ``spread`` deals each batch's lines over that many tasks after the read,
+    for very large (unsplittable) files.
     """
-    lines = read_extract_stream(spark, landing, header=header, max_files_per_trigger=max_files_per_trigger)
+    lines = _spread(read_extract_stream(spark, landing, header=header, max_files_per_trigger=max_files_per_trigger),
+                    spread)
     state = measure_state(classify_destination(enrich(lines, zips), zips), STATE_KEYS)
     target = out.rstrip("/")
 
@@ -101,9 +110,11 @@ def start_enriched_stream(
     once: bool = True,
     interval: str | None = None,
     header=EXTRACT_HEADER,
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Append the cleaned, classified lines of each new extract file to a Parquet table."""
-    lines = read_extract_stream(spark, landing, header=header, max_files_per_trigger=max_files_per_trigger)
+    lines = _spread(read_extract_stream(spark, landing, header=header, max_files_per_trigger=max_files_per_trigger),
+                    spread)
     writer = (
         enrich(lines, zips)
         .writeStream.format("parquet")

@@ -65,9 +65,10 @@ def test_command_line_full_run_refresh_export_and_stream(spark, tmp_path):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         assert main(["full-analysis", *common, "--out", str(tmp_path / "enriched")]) == 0
-        assert main(["refresh", *common, "--state", str(tmp_path / "state"), "--mode", "exact"]) == 0
+        assert main(["refresh", *common, "--state", str(tmp_path / "state"), "--mode", "exact", "--spread", "3"]) == 0
         assert main(["export", "--state", str(tmp_path / "state"), "--out", str(tmp_path / "results")]) == 0
-        assert main(["stream", *common, "--checkpoint", str(tmp_path / "ck"), "--out", str(tmp_path / "out")]) == 0
+        assert main(["stream", *common, "--checkpoint", str(tmp_path / "ck"), "--out", str(tmp_path / "out"),
+                     "--spread", "3"]) == 0
     text = buf.getvalue()
     assert "Worst rural districts" in text and "committed=True" in text
     for name in ("rural_urban_summary", "district_summary", "mailtype_summary", "origin_summary", "dest_summary"):
