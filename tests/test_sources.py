@@ -145,3 +145,20 @@ def test_measurement_table_round_trips_through_gzipped_extracts(spark, data_dir,
     back = scan_extracts(spark, str(landing))
     assert back.columns == lines.columns
     assert _rows(back) == _rows(normalize_lines(lines))
+
+
+def test_summary_folder_with_a_different_header_fails_the_read(spark, tmp_path):
+    folder = tmp_path / "mailtype_summary"
+    folder.mkdir()
+    # A summary part made up for the test, with its columns in another order.
+    (folder / "part-00000.csv").write_text("rural_urban,prodt,records,avg_score\nYes,Letters,3,0.5\n")
+    schema = "prodt string, rural_urban string, records bigint, avg_score double"
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        scan_summary(spark, str(folder), schema).collect()
+
+
+def test_listing_accepts_a_scheme_qualified_folder(spark, tmp_path):
+    land_edge_file(tmp_path, "extract1.gz")
+    land_edge_file(tmp_path / "extracts", "extract2.gz")
+    got = {r.path for r in list_landed_files(spark, f"file://{tmp_path}").collect()}
+    assert got == {"extract1.gz", "extracts/extract2.gz"}
