@@ -46,10 +46,12 @@ def _json_array(spark: SparkSession, path: str, element: str) -> DataFrame:
 
     A single JSON document cannot be split, so one task parses each file;
     these are lists of file names (metadata), and the summary store keeps
-    its own ledger in Parquet.
+    its own ledger in Parquet. A malformed document fails the read rather
+    than reading as an empty list, which would make every file look new.
     """
     doc = spark.read.text(path, wholetext=True)
-    return doc.select(F.posexplode(F.from_json("value", f"array<{element}>")).alias("pos", "item"))
+    parsed = F.from_json("value", f"array<{element}>", {"mode": "FAILFAST"})
+    return doc.select(F.posexplode(parsed).alias("pos", "item"))
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +71,7 @@ def scan_ledger(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     text line (the fetched-files record); ``entry_no`` increases with the
     line's position in the file. Repeated and blank names are kept as
     written. A ledger that does not exist yet reads as empty; any other
-    read error propagates.
+    read error, such as a malformed JSON document, propagates.
     """
     try:
         if fmt == "json":

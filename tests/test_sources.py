@@ -162,3 +162,11 @@ def test_listing_accepts_a_scheme_qualified_folder(spark, tmp_path):
     land_edge_file(tmp_path / "extracts", "extract2.gz")
     got = {r.path for r in list_landed_files(spark, f"file://{tmp_path}").collect()}
     assert got == {"extract1.gz", "extracts/extract2.gz"}
+
+
+def test_malformed_json_ledger_fails_instead_of_reading_empty(spark, tmp_path):
+    path = tmp_path / "processed.json"
+    # A deliberately truncated ledger, made up for the test.
+    path.write_text('["extract1.gz", "extract2')
+    with pytest.raises(Exception):
+        scan_ledger(spark, str(path), "json").collect()
