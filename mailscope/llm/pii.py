@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -182,11 +182,11 @@ def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
     return "".join(parts) + text[at:]
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Email and network addresses, card and phone numbers of every text.
 
-    Takes ``doc_id, text`` (other columns are ignored). Returns per row
-    ``doc_id``, ``base`` and ``spans`` (arrays of ``start, end, kind`` in code
+    Takes ``text`` and the columns to ``keep`` (others are ignored). Returns
+    per row those columns, ``base`` and ``spans`` (arrays of ``start, end, kind`` in code
     points, end exclusive: the plain ones, and all) and ``redacted`` (the text
     with all spans replaced). Null and empty texts hold nothing, and a null
     text stays null. Rows are handled one by one: repeats give equal results.
@@ -196,17 +196,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for frame in frames:
             found = [all_spans(t) for t in frame["text"]]
             as_rows = [[[{"start": s, "end": e, "kind": k} for s, e, k in spans] for spans in both] for both in found]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"],
-                "base": [b for b, _ in as_rows],
-                "spans": [s for _, s in as_rows],
-                "redacted": [redact(t, s) if s else t for t, (_, s) in zip(frame["text"], found)],
-            })
+            redacted = [redact(t, s) if s else t for t, (_, s) in zip(frame.pop("text"), found)]
+            yield frame.assign(base=[b for b, _ in as_rows], spans=[s for _, s in as_rows], redacted=redacted)
 
     span = "array<struct<start: int, end: int, kind: string>>"
-    rows = docs.select("doc_id", F.col("text").cast("string"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(search, f"doc_id {id_type}, base {span}, spans {span}, redacted string")
+    rows = docs.select(*keep, F.col("text").cast("string"))
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
+    return rows.mapInPandas(search, f"{kept}base {span}, spans {span}, redacted string")
 
 
 def personal_data_counts(spark: SparkSession, folder: str) -> DataFrame:
