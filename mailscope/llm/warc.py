@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -57,7 +58,7 @@ def record(capture_id: int, url: str | None, captured_at: str, payload: bytes, r
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
-    """Headers, block, offset and length of each record of an uncompressed archive."""
+    """Headers, block, offset and length of each record, places being those in the uncompressed archive."""
     at = 0
     while at < len(content):
         if not content.startswith(b"WARC/", at):
@@ -74,7 +75,7 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int,
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
-    """Write one record per row of ``capture_id, url, captured_at, payload`` under ``path``.
+    """Write one record per row of ``capture_id, url, captured_at, payload`` to gzipped archives under ``path``.
 
     ``payload`` is text (null: empty) and is stored in UTF-8; ``captured_at``
     is a timestamp. Of rows with equal payloads of at least
@@ -102,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
             yield pd.DataFrame({"value": [r[:-1] for r in made]})
 
     made = rows.mapInPandas(records, "value binary").select(F.col("value").cast("string"))
-    made.write.option("lineSep", "\n").option("maxRecordsPerFile", 10_000).text(path)
+    made.write.option("lineSep", "\n").option("maxRecordsPerFile", 10_000).option("compression", "gzip").text(path)
 
 
 class LoserTree:
@@ -162,6 +163,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         for frame in frames:
             for file, content in zip(frame["path"], frame["content"]):
                 rows = []
+                content = gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
                 for headers, block, offset, length in parse_archive(content):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     revisit = headers["warc-type"] == "revisit"
