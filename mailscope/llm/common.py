@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailscope.session import new_run_dir
 
@@ -71,3 +72,25 @@ def whole_groups(frames: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFr
         held.append(frame.iloc[last:])
     if held:
         yield pd.concat(held)
+
+
+def rows_for_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows whose id is in ``ids``, and possibly a few others, without moving any row.
+
+    The ids are hashed to a bitmap of fixed size (half a megabyte), which every
+    task gets. With very many ids more other rows pass; none is ever lost.
+    """
+    size = 1 << 22
+
+    def place(c: str):
+        return F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(size)).cast("int")
+
+    bits = np.zeros(size, bool)
+    bits[ids.select(place(ids.columns[0]).alias("p")).distinct().toPandas()["p"].to_numpy(np.int64)] = True
+    packed = np.packbits(bits)
+
+    def among(places: pd.Series) -> pd.Series:
+        p = places.to_numpy()
+        return pd.Series(packed[p >> 3] >> (7 - (p & 7)) & 1 == 1)
+
+    return docs.where(F.pandas_udf(among, "boolean")(place(column)))

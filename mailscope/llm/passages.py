@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.common import saved, whole_groups, window_hashes, word_hashes, words
+from mailscope.llm.common import rows_for_ids, saved, whole_groups, window_hashes, word_hashes, words
 from mailscope.sources.tables import read_table
 
 # A seed is the smallest hash among WINDOW successive runs of SEED_WORDS words,
@@ -188,7 +188,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_similarity: float
     found = saved(matches.repartition("pair").sortWithinPartitions("pair").mapInPandas(
         chain, "doc_id long, source_id long, s int, e int, t int, f int"), "chains")
     ids = found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    texts = saved(docs.join(ids, "doc_id", "left_semi"), "texts")
+    texts = saved(rows_for_ids(docs, ids), "texts")
     # The words of a chain with room on both sides for the rest of its passage.
     room = 2 * (WINDOW + SEED_WORDS) + MAX_GAP
 
