@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     rf.add_argument("--landing", required=True)
     rf.add_argument("--zips", required=True)
     rf.add_argument("--state", required=True, help="summary store folder")
-    rf.add_argument("--mode", choices=[EXACT, PAIRWISE], help="merge mode of a new store (default pairwise)")
+    rf.add_argument("--mode", choices=[EXACT, PAIRWISE], help="merge mode of a new store (default exact)")
     rf.add_argument("--spread", type=int, help="deal lines over this many tasks after the read (large files)")
 
     st = sub.add_parser("stream", help="keep summaries current with Structured Streaming")

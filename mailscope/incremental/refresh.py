@@ -78,7 +78,7 @@ class RefreshOutcome:
 def _resolve_mode(store: SummaryStore, requested: str | None) -> str:
     fixed = store.mode()
     if fixed is None:
-        mode = requested or PAIRWISE
+        mode = requested or EXACT
     elif requested is not None and requested != fixed:
         raise ValueError(f"store at {store.root} keeps {fixed} summaries, not {requested}")
     else:

@@ -39,33 +39,29 @@ def first_per_key(df: DataFrame, key: Column | str, order: Sequence[Column | str
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+# Ranges that a global ranking is dealt over, and keys looked at to place each boundary.
+RANGES, KEYS_PER_RANGE = 200, 20
+
+
 def with_global_rank(df: DataFrame, order: Sequence[str], rank_col: str) -> DataFrame:
     """Number every row 1..N in ``order`` without sending all rows to one task.
 
-    Rows are range-partitioned on the order keys and sorted within each
-    partition; a row's rank is the number of rows in earlier partitions (one
-    small count per partition, broadcast back) plus its position in its own
-    partition. ``order`` must identify rows uniquely for the numbering to be
-    deterministic.
-
-    The partition count is given explicitly so adaptive execution keeps the
-    range partitions as they are, and both uses of the partitioned rows read
-    the same (reused) exchange, so they agree on where each row sits.
+    Boundaries between key ranges come from the keys with the smallest
+    hashes. They depend on the data alone, so every use of them agrees however
+    often Spark computes it. Rows are numbered within their range, and the
+    number of rows in earlier ranges is added. ``order`` must identify rows
+    uniquely for the numbering to be deterministic.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.spark_partition_id()
-    ordered = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", part)
-        # Within a partition, monotonically_increasing_id counts rows from
-        # (partition << 33) in iteration order, so this is the local position.
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.col("_offset") + F.col("_local") + 1).cast("bigint")
-    )
-    return numbered.drop("_part", "_local", "_offset")
+    keyed = df.withColumn("_key", F.struct(*order))
+    some = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(RANGES * KEYS_PER_RANGE)
+    bounds = some.agg(F.sort_array(F.collect_list("_key")).alias("_bounds")).select(
+        F.filter("_bounds", lambda _, i: i % KEYS_PER_RANGE == KEYS_PER_RANGE - 1).alias("_bounds"))
+    ranged = keyed.crossJoin(F.broadcast(bounds)).withColumn(  # one row of boundaries
+        "_range", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))).drop("_bounds", "_key")
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_place", place).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(rank_col, (F.col("_offset") + F.col("_place")).cast("bigint")).drop(
+        "_range", "_place", "_offset")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -11,8 +9,12 @@ from pyspark.sql.utils import AnalysisException
 from mailscope.schemas import LEDGER_SCHEMA
 
 
-def _strip_scheme(path: str) -> str:
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/").rstrip("/")
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's full location as its file system spells it, without ``..`` or doubled slashes."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return hadoop.Path(full.toUri().normalize()).toString().rstrip("/")
 
 
 def list_landed_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -22,16 +24,19 @@ def list_landed_files(spark: SparkSession, landing: str) -> DataFrame:
     ``extracts/extract3.gz``). Only file metadata is read: the ``content``
     column is never selected, so no object body is fetched. Hidden objects
     (names starting with ``_`` or ``.``) are not listed, as Spark skips them.
+    A listed path outside the folder fails the query, as its name is unknown.
     """
-    root = re.escape(_strip_scheme(landing))
+    root = _qualified(spark, landing)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(landing)
+        .load(root)
         .select("path", "length", "modificationTime")
     )
+    inside = F.startswith(F.col("path"), F.lit(f"{root}/"))
+    name = F.substr(F.col("path"), F.lit(len(root) + 2))
     return listing.select(
-        F.regexp_extract(F.col("path"), root + "/(.*)$", 1).alias("path"),
+        F.when(inside, name).otherwise(F.raise_error(F.concat(F.lit("not under the landing folder: "), "path"))).alias("path"),
         F.col("length").cast("bigint").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

@@ -112,18 +112,18 @@ def test_stop_before_commit_keeps_old_state_and_retry_counts_once(spark, tmp_pat
         return spark.createDataFrame([(n,) for n in names], "path string").selectExpr(
             "path", "CAST(NULL AS BIGINT) AS size_bytes", "CAST(NULL AS TIMESTAMP) AS modified_at")
 
-    refresh(store, listing_of(["extract1.gz"]), lines, zips)
+    refresh(store, listing_of(["extract1.gz"]), lines, zips, mode=PAIRWISE)
     committed = _classes(store.class_summary())
-    staged = stage_refresh(store, listing_of(["extract1.gz", "extract2.gz"]), lines, zips)
+    staged = stage_refresh(store, listing_of(["extract1.gz", "extract2.gz"]), lines, zips, mode=PAIRWISE)
     assert staged is not None and store.committed_version() == 1
     assert _classes(store.class_summary()) == committed
-    refresh(store, listing_of(["extract1.gz", "extract2.gz"]), lines, zips)
-    refresh(store, listing_of(["extract1.gz", "extract2.gz"]), lines, zips)
+    refresh(store, listing_of(["extract1.gz", "extract2.gz"]), lines, zips, mode=PAIRWISE)
+    refresh(store, listing_of(["extract1.gz", "extract2.gz"]), lines, zips, mode=PAIRWISE)
     ledger = [r.path for r in store.ledger().collect()]
     assert sorted(ledger) == ["extract1.gz", "extract2.gz"]
     uninterrupted = SummaryStore(spark, str(tmp_path / "clean"))
-    refresh(uninterrupted, listing_of(["extract1.gz"]), lines, zips)
-    refresh(uninterrupted, listing_of(["extract1.gz", "extract2.gz"]), lines, zips)
+    refresh(uninterrupted, listing_of(["extract1.gz"]), lines, zips, mode=PAIRWISE)
+    refresh(uninterrupted, listing_of(["extract1.gz", "extract2.gz"]), lines, zips, mode=PAIRWISE)
     assert _classes(store.class_summary()) == _classes(uninterrupted.class_summary())
 
 
@@ -157,7 +157,7 @@ def test_adopted_state_keeps_ledger_order_and_marks_new_names(spark, tmp_path):
                 ledger)
     listing = spark.createDataFrame([(n,) for n in FILE_ORDER], "path string").selectExpr(
         "path", "CAST(NULL AS BIGINT) AS size_bytes", "CAST(NULL AS TIMESTAMP) AS modified_at")
-    refresh(store, listing, lines, zips)
+    refresh(store, listing, lines, zips, mode=PAIRWISE)
     got = [tuple(r) for r in store.ledger_report().collect()]
     assert got[:3] == [("extract1.gz", False), ("extracts/x.gz", False), ("extract1.gz", False)]
     assert sorted(got[3:]) == [("extract10.gz", True), ("extract2.gz", True)]

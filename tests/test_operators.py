@@ -26,6 +26,15 @@ def test_global_rank_is_dense_and_ordered(spark, n):
     assert sorted(got) == sorted(want)
 
 
+def test_global_rank_holds_over_many_files_and_extra_columns(spark, tmp_path):
+    n = 120_000
+    df = spark.range(n).selectExpr("(id * 7919) % 120000 AS pos", "id % 13 AS k", "uuid() AS other")
+    df.repartition(6).write.parquet(str(tmp_path / "rows"))
+    ranked = with_global_rank(spark.read.parquet(str(tmp_path / "rows")), ["k", "pos"], "rank")
+    rows = ranked.select("k", "pos", "rank").toPandas().sort_values(["k", "pos"])
+    assert rows["rank"].tolist() == list(range(1, n + 1))
+
+
 def test_first_per_key_keeps_the_named_row(spark):
     df = spark.createDataFrame([("a", 2.0, "x"), ("a", 1.0, "z"), ("a", 1.0, "y"), (None, 5.0, "q"), (None, 3.0, "p")],
                                "k string, v double, name string")

@@ -170,3 +170,11 @@ def test_malformed_json_ledger_fails_instead_of_reading_empty(spark, tmp_path):
     path.write_text('["extract1.gz", "extract2')
     with pytest.raises(Exception):
         scan_ledger(spark, str(path), "json").collect()
+
+
+def test_listing_names_do_not_depend_on_how_the_folder_is_spelled(spark, tmp_path):
+    land = tmp_path / "x" / "land"
+    land.mkdir(parents=True)
+    (land / "extract1.gz").write_bytes(b"a")
+    for folder in (f"{tmp_path}//x/land", f"{tmp_path}/x/../x/land", f"{land}/", f"file://{land}"):
+        assert [r.path for r in list_landed_files(spark, folder).collect()] == ["extract1.gz"]
