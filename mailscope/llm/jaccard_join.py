@@ -168,8 +168,8 @@ def jaccard_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     and link with nothing.
 
     Documents with equal sets are joined by the digest of the set, so copies
-    cost one row each. The rest meet by keys; each key's members are compared
-    with its smallest one first, and only members that are then still in
+    cost one row each. The rest meet by keys; a document is compared
+    with the smallest one it shares a key with first, and only members that are then still in
     different groups are searched through the tree of count vectors.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -191,16 +191,21 @@ def jaccard_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     room = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     heads = heads.where(F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb")).where(
         room * (100 + percent) >= percent * (F.col("na") + F.col("nb")))
-    links = saved(_verified(saved(heads.select("a", "b"), "pairs"), docs, shingle, percent), "links")
-
-    comp = connected_components(links).withColumnRenamed("node", "doc_id")
+    heads = saved(heads.select("a", "b"), "pairs")
+    # A document of a large group has many heads there; its smallest one mostly
+    # settles where it belongs, and the others wait until that is known.
+    links = saved(_verified(heads.groupBy("b").agg(F.min("a").alias("a")), docs, shingle, percent), "links")
+
+    comp = saved(connected_components(links).withColumnRenamed("node", "doc_id"), "groups")
+    of_a, of_b = comp.toDF("a", "ca"), comp.toDF("b", "cb")
+    open_heads = heads.join(of_a, "a", "left").join(of_b, "b", "left").where(
+        F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
     left = members.join(comp, "doc_id", "left").withColumn("comp", F.coalesce("component_id", "doc_id"))
     mixed = left.groupBy("key").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi")
-    # Members that differ from the head of their key were compared with it
-    # already; keys of two members are settled by that.
+    # A key of two members has no pair but that with its head.
     left = left.where("m > 2").join(mixed.select("key"), "key", "left_semi")
     left = left.select("key", "m", "doc_id", "comp").join(points, "doc_id")
-    more = _verified(saved(_remaining_pairs(left, percent), "pairs"), docs, shingle, percent)
+    more = _verified(saved(_remaining_pairs(left, percent).union(open_heads).distinct(), "pairs"), docs, shingle, percent)
     comp = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
 
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,11 +19,16 @@ from mailscope.sources.tables import read_table
 # Documents of one shard of the index, and BM25's two constants.
 SHARD_DOCS, K1, B = 512, 1.2, 0.75
 # Words a task remembers the ids of.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
 
 _known: dict[str, dict[str, bytes]] = {}
 
 
+@lru_cache(1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def encode(texts: list[str], tokenizer_json: str, end_id: int) -> list[np.ndarray]:
     """Token ids of each text, with ``end_id`` after the last.
 
@@ -37,9 +43,11 @@ def encode(texts: list[str], tokenizer_json: str, end_id: int) -> list[np.ndarra
     split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
     new = list(set().union(*split) - known.keys())
     if new:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
+        # Spark runs a task per core already; more threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = _tokenizer(tokenizer_json)
+        for at in range(0, len(new), 2_000):
+            some = new[at : at + 2_000]
             for word, found in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
                 known[word] = np.array(found.ids, "<u4").tobytes()
     end = np.array([end_id], "<u4").tobytes()
@@ -133,8 +141,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                part = frame.iloc[at : at + 1000]
+            for at in range(0, len(frame), 200):
+                part = frame.iloc[at : at + 200]
                 ids = encode(part["text"].tolist(), spec, end_id)
                 near = [int(mix(i[:-1].astype(np.uint64) << np.uint64(32) | i[1:]).min()) >> 1 if len(i) > 1 else 0
                         for i in ids]

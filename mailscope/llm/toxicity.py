@@ -15,7 +15,7 @@ BUCKETS, WIDTH = 1 << 16, 8
 # Lengths of the subwords in bytes; a word's ends count as one byte each.
 LENGTHS = (3, 4, 5)
 # Labelled texts used for training, at most, of each class.
-MAX_PER_CLASS = 3000
+MAX_PER_CLASS = 2000
 
 # Letters in lower case; ASCII white space, control characters and punctuation are all one separator.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -79,19 +79,20 @@ class SubwordClassifier:
         used, first = np.unique(ids[order], return_index=True)
         return ids, share, np.cumsum(sizes) - sizes, owner[order], share[order], used, first
 
-    def fit(self, texts: list[str | None], labels: np.ndarray, weights: np.ndarray, epochs: int = 10,
-            batch: int = 256, rate: float = 0.05, seed: int = 0) -> SubwordClassifier:
+    def fit(self, texts: list[str | None], labels: np.ndarray, weights: np.ndarray, epochs: int = 12,
+            batch: int = 64, rate: float = 0.1, seed: int = 0) -> SubwordClassifier:
         """Minimise the weighted cross-entropy with Adam steps on the vectors and the softmax together."""
-        rows = []
-        for text in texts:
-            ids, share = subwords((text or "").encode("utf-8", "surrogatepass"))
-            total = np.bincount(ids, share, BUCKETS)
-            rows.append((np.flatnonzero(total).astype(np.int32), total[total > 0]))
-        full = np.flatnonzero([len(ids) > 0 for ids, _ in rows])
         rng = np.random.default_rng(seed)
-        picks = np.array_split(rng.permutation(full), -(-len(full) // batch) or 1)
-        batches = [(p, self._batch([rows[i] for i in p])) for p in picks if len(p)]
-        del rows
+        batches = []
+        for picked in np.array_split(rng.permutation(len(texts)), -(-len(texts) // batch) or 1):
+            rows, owners = [], []
+            for i in picked:
+                total = np.bincount(*subwords((texts[i] or "").encode("utf-8", "surrogatepass")), BUCKETS)
+                if total.any():
+                    rows.append((np.flatnonzero(total).astype(np.int32), total[total > 0].astype(np.float32)))
+                    owners.append(i)
+            if rows:
+                batches.append((np.array(owners), self._batch(rows)))
         params = [self.vectors, self.classes, self.bias]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
         step = 0
