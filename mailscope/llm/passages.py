@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.common import rows_for_ids, saved, whole_groups, window_hashes, word_hashes, words
+from mailscope.llm.common import mix, rows_for_ids, saved, whole_groups, window_hashes, word_hashes, words
 from mailscope.sources.tables import read_table
 
 # A seed is the smallest hash among WINDOW successive runs of SEED_WORDS words,
@@ -27,6 +27,35 @@ def seeds(hashes: np.ndarray) -> np.ndarray:
     return np.unique(views.argmin(1) + np.arange(len(views)))
 
 
+def earlier_equals(values: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each value."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    found = np.empty(len(values), np.int64)
+    found[order] = np.arange(len(values)) - np.repeat(first, np.diff(np.r_[first, len(values)]))
+    return found
+
+
+def ties(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a text is looked up by: places, words from the first seed to the last, and hashes.
+
+    Each seed counts alone and with the next two. Any 50 equal words hold
+    three seeds; where a passage strings together lines that other texts have
+    singly, its seeds lead to those, but its threes do not. A seed that a text
+    repeats also counts with its number, so that the repeats of one text meet
+    those of another in order, and not all the first of them.
+    """
+    at = seeds(runs)
+    span = at[2:] - at[:-2]
+    threes = mix(window_hashes(runs[at], 3) + span.astype(np.uint64)) if len(span) else runs[:0]
+    before = earlier_equals(runs[at])
+    again = before > 0
+    numbered = mix(runs[at[again]] + before[again].astype(np.uint64), 1)
+    places = np.concatenate([at, at[: len(span)], at[again]])
+    return places, np.concatenate([0 * at, span, 0 * at[again]]), np.concatenate([runs[at], threes, numbered])
+
+
 class PrefixMax:
     """A Fenwick tree over places: the best (score, item) at or before a place."""
 
@@ -149,8 +178,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_similarity: float
     Null and empty texts and rows with a null id share nothing. Rows that
     repeat a ``doc_id`` are one document and not compared with each other.
 
-    Every seed ties the documents that hold it to the one with the smallest
-    id, so a passage that very many documents share costs one match for each
+    Every seed, and every three in a row, ties the documents that hold it to
+    the one with the smallest id, so a passage that very many documents share costs one match for each
     of them, not one for each pair.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -161,20 +190,24 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_similarity: float
                 part = frame.iloc[at : at + 500]
                 runs = [window_hashes(h, SEED_WORDS) if len(h) >= SEED_WORDS else h[:0]
                         for h in (word_hashes(words(t)) for t in part["text"])]
-                found = [seeds(r) for r in runs]
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f) for f in found]),
-                                    "at": np.concatenate(found),
-                                    "seed": np.concatenate([r[f] for r, f in zip(runs, found)]).view(np.int64)})
+                found = [ties(r) for r in runs]
+                at, span, seed = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                                    "at": at, "span": span, "seed": seed.view(np.int64)})
 
-    all_seeds = saved(docs.mapInPandas(find_seeds, "doc_id long, at int, seed long"), "seeds")
+    all_seeds = saved(docs.mapInPandas(find_seeds, "doc_id long, at int, span int, seed long"), "seeds")
     first = all_seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     first = first.where("first.doc_id < last").select(
         "seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
     matches = all_seeds.join(first, "seed").where("doc_id > source_id")
-    matches = matches.select(F.xxhash64("doc_id", "source_id").alias("pair"), "doc_id", "source_id", "at", "source_at")
+    matches = matches.select(F.xxhash64("doc_id", "source_id").alias("pair"), "doc_id", "source_id", "at", "source_at", "span")
 
     def chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "pair"):
+            # Three seeds in a row match at the first and at the last.
+            ends = frame[frame["span"] > 0]
+            ends = ends.assign(at=ends["at"] + ends["span"], source_at=ends["source_at"] + ends["span"])
+            frame = pd.concat([frame, ends]).drop_duplicates(["pair", "at", "source_at"]).sort_values("pair", kind="stable")
             pair = frame["pair"].to_numpy()
             doc, source, a, b = (frame[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at"))
             bounds = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True])
