@@ -69,6 +69,18 @@ def test_shared_passages_reach_their_ends(docs):
     assert got[4, 1] == (0, 120) and got[2, 1] == (0, 120) and got[3, 1] == (0, 70)
 
 
+def test_shared_passages_find_repeated_words_and_strings_of_known_lines(spark):
+    lines = [some_words(12, 20 + i) for i in range(6)]
+    strung = [w for line in lines for w in line]
+    # Made-up rows: earlier texts hold each line singly, two later ones all of them in a row.
+    texts = [line + some_words(60, 40 + i) for i, line in enumerate(lines)]
+    texts += [some_words(30, 50) + strung, some_words(20, 51) + strung]
+    texts += [["the"] * 90 + some_words(40, 52), some_words(40, 53) + ["the"] * 70]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.source_id): r.end_word - r.start_word for r in passages.shared_passages(df).collect()}
+    assert set(got) == {(7, 6), (9, 8)} and got[7, 6] == 72 and got[9, 8] >= 50
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 24))
