@@ -26,6 +26,14 @@ def zip_key(c: Column | str) -> Column:
     return F.when(c.rlike(_DIGITS_ONLY), F.lpad(c, 5, "0")).otherwise(c)
 
 
+def zip_spellings(key: Column | str) -> Column:
+    """All ways of writing a key that :func:`zip_key` maps to it: ``00501``, ``0501`` and ``501``."""
+    c = _col(key)
+    zeros = F.least(F.length(c) - F.length(F.ltrim(c, F.lit("0"))), F.lit(4))
+    unpadded = F.transform(F.sequence(F.lit(0), zeros), lambda i: F.substring(c, i + 1, F.lit(5)))
+    return F.when(c.rlike("^[0-9]{5}$"), unpadded).otherwise(F.array(c))
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL, so means skip it as they skip missing values."""
     c = _col(c)

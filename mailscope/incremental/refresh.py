@@ -39,12 +39,11 @@ from mailscope.operators.aggregates import (
     rollup_state,
 )
 from mailscope.operators.classify import classify_destination, enrich
-from mailscope.operators.filesets import extract_files, unseen_files
+from mailscope.operators.filesets import extract_files, lines_of_files, unseen_files
 from mailscope.operators.merge import merge_exact, merge_pairwise
 from mailscope.functions.files import file_uri
 from mailscope.incremental.store import EXACT, MODES, PAIRWISE, SummaryStore
 from mailscope.operators.rankings import with_global_rank
-from mailscope.operators.sizing import bounded_broadcast
 from mailscope.sources.extracts import scan_extract_files
 from mailscope.sources.files import list_landed_files
 
@@ -94,7 +93,7 @@ def _batch_state(lines: DataFrame, zips: DataFrame) -> DataFrame:
 
 def _batch_lines(lines: LineSource, batch_files: DataFrame) -> DataFrame:
     if isinstance(lines, DataFrame):
-        return lines.join(bounded_broadcast(batch_files), "source_file", "left_semi")
+        return lines_of_files(lines, batch_files)
     return lines(batch_files)
 
 

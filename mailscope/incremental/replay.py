@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators.classify import enrich
-from mailscope.operators.filesets import extract_files, unseen_files
+from mailscope.operators.filesets import extract_files, lines_of_files, unseen_files
 from mailscope.operators.merge import replay_pairwise
-from mailscope.operators.sizing import bounded_broadcast
 from mailscope.plans.enriched_sql import ENRICHED_ROWS_SQL
 from mailscope.sources.tables import TableSet
 
@@ -38,7 +37,7 @@ def _daily_batches(ledger: DataFrame, listing: DataFrame, lines: DataFrame, zips
     pending = unseen_files(extract_files(listing), ledger).select(
         F.col("path").alias("source_file"), utc_day("modified_at").alias("landing_day")
     )
-    return enrich(lines.join(bounded_broadcast(pending), "source_file"), zips)
+    return enrich(lines_of_files(lines, pending, "inner"), zips)
 
 
 def daily_pairwise_replay(

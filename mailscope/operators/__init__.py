@@ -32,11 +32,8 @@ from mailscope.operators.quality import (
     reliable,
 )
 from mailscope.operators.rankings import first_per_key, lowest_n, with_global_rank
-from mailscope.operators.sizing import BROADCAST_MAX_ROWS, bounded_broadcast, fits_broadcast
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
-    "bounded_broadcast",
     "class_summary",
     "class_summary_from_state",
     "classify_destination",
@@ -49,7 +46,6 @@ __all__ = [
     "enrich",
     "extract_files",
     "first_per_key",
-    "fits_broadcast",
     "keep_reliable",
     "line_counts",
     "lookup_join",

@@ -2,11 +2,11 @@
 
 The ZIP list is a dimension of bounded size (one row per listed code, tens
 of thousands), while the measurement lines are the fact table and one origin
-ZIP may hold a large share of them. The list is therefore broadcast: every
-task joins its own slice of lines locally, no line is shuffled, and a hot
-ZIP costs nothing extra. The broadcast is guarded by a row count; a list
-beyond the bound is joined by a salted shuffle join instead, so a hot key is
-spread over many tasks.
+ZIP may hold a large share of them. Spark broadcasts the list while it is
+below ``spark.sql.autoBroadcastJoinThreshold``: every task joins its own slice
+of lines locally, no line is shuffled, and a hot ZIP costs nothing extra. A
+larger list is joined by a shuffle, whose skewed partitions adaptive
+execution splits.
 
 Two lookups are offered:
 
@@ -21,15 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.functions.zips import zip_key
+from mailscope.functions.zips import zip_key, zip_spellings
 from mailscope.operators.quality import keep_reliable
-from mailscope.operators.sizing import BROADCAST_MAX_ROWS, fits_broadcast
 from mailscope.schemas import ENRICHED_COLUMNS, MAX_MOE, SENTINEL_ZIP
 from mailscope.sources.extracts import normalize_lines
 
-# Number of salt values used when the list is too large to broadcast.
-SALT_BUCKETS = 32
-
 KEY = "zip_key"
 
 
@@ -74,30 +70,22 @@ def zip_key_stats(zips: DataFrame) -> DataFrame:
     )
 
 
-def lookup_join(
-    facts: DataFrame,
-    fact_key,
-    dim: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Left-join ``dim`` (keyed by ``zip_key``) to ``facts`` on a key expression.
+def lookup_join(facts: DataFrame, zip_col: str, dim: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+    """Left-join ``dim`` (keyed by ``zip_key``) to ``facts`` on a ZIP column as it is stored.
 
-    Broadcast when the dimension's row count is within ``max_rows``;
-    otherwise a shuffle join in which each fact row takes a random salt and
-    the dimension is copied once per salt value, so no single task receives
-    all rows of a hot key. Either way every fact row meets every dimension
-    row with its key, so the result does not depend on the salt.
+    Every spelling of a key gets a row on the small side, so nothing is
+    computed per fact row to find its key. With ``salt_buckets`` each fact row
+    takes a random salt and the dimension is copied once per value, which
+    spreads a hot ZIP over many tasks where adaptive execution cannot: in a
+    stream with a list too large to broadcast. The result does not depend on it.
     """
-    keyed = facts.withColumn("_fact_key", fact_key)
-    if fits_broadcast(dim, max_rows):
-        joined = keyed.join(F.broadcast(dim), keyed["_fact_key"] == dim[KEY], "left")
-        return joined.drop("_fact_key", KEY)
-    salted_facts = keyed.withColumn("_salt", (F.rand(seed=17) * salt_buckets).cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    cond = (salted_facts["_fact_key"] == salted_dim[KEY]) & (salted_facts["_salt"] == salted_dim["_salt"])
-    joined = salted_facts.join(salted_dim, cond, "left")
-    return joined.drop("_fact_key", "_salt", KEY)
+    spelled = dim.withColumn("_spelling", F.explode(zip_spellings(KEY))).drop(KEY)
+    cond = facts[zip_col] == spelled["_spelling"]
+    if salt_buckets:
+        facts = facts.withColumn("_salt", (F.rand(seed=17) * salt_buckets).cast("int"))
+        spelled = spelled.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        cond = (facts[zip_col] == spelled["_spelling"]) & (facts["_salt"] == spelled["_copy"])
+    return facts.join(spelled, cond, "left").drop("_spelling", "_salt", "_copy")
 
 
 def classify_origin(clean: DataFrame, zips: DataFrame) -> DataFrame:
@@ -105,7 +93,7 @@ def classify_origin(clean: DataFrame, zips: DataFrame) -> DataFrame:
 
     Adds ``zip_code`` (as listed) and ``rural_urban`` (the flag as listed).
     """
-    joined = lookup_join(clean, zip_key("orgn_zip_5"), zip_dimension(zips))
+    joined = lookup_join(clean, "orgn_zip_5", zip_dimension(zips))
     return joined.select(*[c for c in clean.columns], "zip_code", "rural_urban")
 
 
@@ -117,12 +105,12 @@ def classify_destination(enriched: DataFrame, zips: DataFrame, out_col: str = "d
     missing flags) gets NULL, and an unlisted destination gets NULL.
     """
     consensus = zip_key_stats(zips).select(KEY, F.col("consensus_flag").alias(out_col))
-    return lookup_join(enriched, zip_key("dest_zip_5"), consensus)
+    return lookup_join(enriched, "dest_zip_5", consensus)
 
 
 def with_key_stats(df: DataFrame, zips: DataFrame, zip_col: str = "orgn_zip_5") -> DataFrame:
     """Add the list's statistics for a ZIP column (NULL when unlisted); row count unchanged."""
-    return lookup_join(df, zip_key(zip_col), zip_key_stats(zips))
+    return lookup_join(df, zip_col, zip_key_stats(zips))
 
 
 def enrich(

@@ -26,6 +26,18 @@ def unseen_files(files: DataFrame, ledger: DataFrame, key: str = "path") -> Data
     return files.join(done, files[key] == done["_done"], "left_anti")
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The lines whose ``source_file`` is among ``files``, joined on that name.
+
+    The smallest and the largest name are read first (one row) and stand as
+    plain bounds beside the join, so that a scan of lines stored in file order
+    skips the row groups of all other files.
+    """
+    low, high = files.agg(F.min("source_file"), F.max("source_file")).first()
+    bounds = [F.lit(name).cast("string") for name in (low, high)]
+    return lines.where(F.col("source_file").between(*bounds)).join(files, "source_file", how)
+
+
 def ordered_backlog(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
     """Published files not yet fetched, in download order.
 

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators.classify import with_key_stats
-from mailscope.operators.filesets import extract_files, line_counts, ordered_backlog, unseen_files
+from mailscope.operators.filesets import extract_files, line_counts, lines_of_files, ordered_backlog, unseen_files
 from mailscope.operators.quality import reliable
-from mailscope.operators.sizing import bounded_broadcast
 from mailscope.sources.tables import TableSet
 
 
@@ -43,9 +42,7 @@ def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def unprocessed_files(listing: DataFrame, ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Landed extract files not yet folded in, and how many lines each holds (0 if header-only)."""
     pending = new_files(listing, ledger).select("path", "modified_at")
-    pending_lines = lines.select("source_file").join(
-        bounded_broadcast(pending.select(F.col("path").alias("source_file"))), "source_file", "left_semi"
-    )
+    pending_lines = lines_of_files(lines.select("source_file"), pending.select(F.col("path").alias("source_file")))
     counts = line_counts(pending_lines).withColumnRenamed("source_file", "path")
     return pending.join(counts, "path", "left").select(
         "path", "modified_at", F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count")
@@ -134,7 +131,7 @@ def new_batch_row_counts(listing: DataFrame, ledger: DataFrame, lines: DataFrame
     """
     pending = new_files(listing, ledger)
     n_files = pending.agg(F.count(F.lit(1))).scalar()
-    batch = lines.join(bounded_broadcast(pending.select(F.col("path").alias("source_file"))), "source_file", "left_semi")
+    batch = lines_of_files(lines, pending.select(F.col("path").alias("source_file")))
     stats = with_key_stats(batch, zips)
     clean = reliable()
     listings = F.coalesce(F.col("listings"), F.lit(0))

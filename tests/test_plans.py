@@ -9,7 +9,7 @@ import re
 import pytest
 
 from mailscope.operators.classify import lookup_join, zip_dimension
-from mailscope.functions.zips import zip_key
+from mailscope.operators.filesets import lines_of_files
 from mailscope.plans import checks, dashboard, reports
 from mailscope.plans.ingest import download_backlog_from_tables
 
@@ -83,32 +83,32 @@ def test_direction_report_scans_the_lines_once(spark, folder):
 
 def test_global_rank_needs_no_single_partition_window_over_rows(spark, folder):
     text = formatted(download_backlog_from_tables(spark, folder))
-    # The only window sees one row per range partition.
-    windows = [line for line in text.splitlines() if re.match(r"^\(\d+\) Window", line)]
-    assert len(windows) == 1 and "rangepartitioning" in text
-
-
-def test_oversized_list_falls_back_to_a_salted_shuffle_join(spark):
-    facts = spark.createDataFrame([("00501",), ("501",), ("99999",)], "orgn_zip_5 string")
-    zips = spark.createDataFrame([("00501", "Yes"), ("10001", "No")], "zip_code string, forhp_rural_approximation string")
-    joined = lookup_join(facts, zip_key("orgn_zip_5"), zip_dimension(zips), max_rows=1, salt_buckets=4)
-    assert "BroadcastHashJoin" not in formatted(joined)
-    got = sorted((r.orgn_zip_5, r.rural_urban) for r in joined.collect())
-    assert got == [("00501", "Yes"), ("501", "Yes"), ("99999", None)]
-
-
-def test_file_list_over_the_bound_is_joined_without_broadcast(spark):
-    from mailscope.operators.sizing import bounded_broadcast
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        lines = spark.createDataFrame([(f"extract{i % 5}.gz", i) for i in range(50)], "source_file string, n int")
-        files = spark.createDataFrame([("extract1.gz",), ("extract3.gz",)], "source_file string")
-        small = lines.join(bounded_broadcast(files), "source_file", "left_semi")
-        large = lines.join(bounded_broadcast(files, max_rows=1), "source_file", "left_semi")
-        assert "BroadcastHashJoin" in formatted(small)
-        assert "BroadcastHashJoin" not in formatted(large)
-        assert sorted(r.n for r in small.collect()) == sorted(r.n for r in large.collect())
-        assert len(small.collect()) == 20
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Rows are numbered within their range; the window over everything sees one row per range.
+    windows = re.findall(r"^Arguments: \[(\w+)\(.*? windowspecdefinition\(\w+#\d+L?( ASC|,)", text, re.M)
+    assert sorted(windows) == [("row_number", ","), ("sum", " ASC")]
+
+
+def test_lookup_reads_every_spelling_from_the_stored_column(spark, folder):
+    lines = [(z,) for z in ("00501", "0501", "501", "0", "-1", "99999", "12345-6789", "10001", None)]
+    facts = spark.createDataFrame(lines, "orgn_zip_5 string")
+    listed = [("501", "Yes"), ("10001", "No"), ("10001", "Yes"), ("00000", "No"), ("12345", "Yes")]
+    zips = spark.createDataFrame(listed, "zip_code string, forhp_rural_approximation string")
+    want = sorted([("00501", "Yes"), ("0501", "Yes"), ("501", "Yes"), ("0", "No"), ("-1", None), ("99999", None),
+                   ("12345-6789", None), ("10001", "No"), ("10001", "Yes"), (None, None)], key=str)
+    for salt in (None, 4):
+        joined = lookup_join(facts, "orgn_zip_5", zip_dimension(zips), salt_buckets=salt)
+        assert sorted(((r.orgn_zip_5, r.rural_urban) for r in joined.collect()), key=str) == want
+    scan = formatted(reports.class_report_from_tables(spark, folder))
+    assert not re.search(r"RLIKE\(orgn_zip_5", scan)
+
+
+def test_new_files_bound_the_scan(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.range(50).selectExpr("concat('extract', id % 5, '.gz') AS source_file", "id AS n").write.parquet(path)
+    lines = spark.read.parquet(path)
+    files = spark.createDataFrame([("extract1.gz",), ("extract3.gz",)], "source_file string")
+    found = lines_of_files(lines, files)
+    assert "GreaterThanOrEqual(source_file,extract1.gz)" in formatted(found)
+    assert "LessThanOrEqual(source_file,extract3.gz)" in formatted(found)
+    assert sorted(r.n for r in found.collect()) == [n for n in range(50) if n % 5 in (1, 3)]
+    assert lines_of_files(lines, files.where("source_file = ''")).count() == 0
