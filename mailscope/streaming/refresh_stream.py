@@ -14,7 +14,7 @@ Two streams read the extract files of a landing folder as they arrive:
   new file to a Parquet table. The file sink's log makes each micro-batch
   land exactly once across stops and restarts.
 
-Both join the ZIP list as a static, size-checked broadcast.
+Both join the ZIP list as a static table, which Spark broadcasts while it is small.
 """
 
 from __future__ import annotations
