@@ -153,6 +153,17 @@ def test_scores_prefer_known_text(spark):
     assert got[10].spelled_score > got[11].spelled_score and got[10].train_tokens == 2010
 
 
+def test_scores_know_word_order_and_charge_for_spelling(spark):
+    # Made-up texts: one order of words is learnt; the others are that order, its reverse, and garbled letters.
+    line = some_words(40, 6)
+    garbled = ["".join(random.Random(i).choices("qxzjkvw", k=9)) for i in range(40)]
+    rows = [(i, " ".join(line)) for i in range(10)] + [(10, " ".join(line)), (11, " ".join(line[::-1])), (12, " ".join(garbled))]
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r for r in score_corpus(df, df.doc_id < 10).collect()}
+    assert got[10].base_score == pytest.approx(got[11].base_score) and got[10].score > got[11].score + 10
+    assert got[10].perplexity < got[11].perplexity < got[12].perplexity
+
+
 def test_packing_covers_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_documents(docs, path, end_id=2, window=256).collect()
