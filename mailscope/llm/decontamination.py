@@ -38,16 +38,25 @@ def _seeds(hashes: Column, masks: tuple[str, ...]) -> Column:
     return F.when(F.size(hashes) >= span, F.concat(*found)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _in_runs(places: Column, length: int) -> Column:
+    """Of ascending places, those in a row of at least ``length`` without a gap."""
+    starts = F.filter(places, lambda p, k: F.get(places, k + (length - 1)) == p + (length - 1))
+    return F.array_distinct(F.flatten(F.transform(starts, lambda p: F.sequence(p, p + (length - 1)))))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-                       min_match: float = 0.8) -> DataFrame:
-    """Benchmark items whose wording a document repeats, allowing changed words.
+                       min_match: float = 0.8, min_quote: int = 20) -> DataFrame:
+    """Benchmark items whose wording a document repeats, allowing changed, added and missing words.
 
     Takes ``doc_id, text`` and ``item_id, text`` (other columns are ignored).
     Returns one row per document and item: ``doc_id, item_id, matched_words,
-    item_words, start_word``. An item counts when, laid over the document at a
-    place where one seed agrees, at least ``min_match`` of its words are equal
-    there; ``start_word`` is the place with the most equal words, and is
-    negative when the document starts within the item.
+    item_words, start_word``. An item is laid over the document at every place
+    where a seed agrees. It counts when at least ``min_match`` of its words are
+    found, or when ``min_quote`` of them in a row are quoted. The words found
+    are those equal at the best place, and those equal in threes or longer runs
+    at any other, so words added or missing in between hide nothing.
+    ``start_word`` is the place with the most equal words, and is negative when
+    the document starts within the item.
 
     Null and empty texts match nothing, nor do items shorter than the masks,
     which are too short to tell a copy from chance. Rows with a null id are
@@ -82,15 +91,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
         # The item's words beside those of the document from the start place on.
         equal = F.filter(F.sequence(F.lit(0), F.size("item") - 1),
                          lambda i: (F.col("start") + i >= 0) & (F.get("item", i) == F.get("words", F.col("start") + i)))
-        hits = hits.select("doc_id", "item_id", F.size("item").alias("item_words"),
-                           F.size(equal).alias("matched_words"), "start")
+        hits = hits.select("doc_id", "item_id", F.size("item").alias("item_words"), equal.alias("equal"), "start")
         found = hits if found is None else found.unionByName(hits)
-    best = found.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("matched_words", "item_words", (-F.col("start")).alias("back"))).alias("b"))
-    best = best.where(F.col("b.matched_words") >= min_match * F.col("b.item_words"))
-    return best.select("doc_id", "item_id", "b.matched_words", "b.item_words", (-F.col("b.back")).alias("start_word"))
+    # Many seeds agree at one place; the words there are the same for all of them
+    # unless an id has several texts.
+    places = found.groupBy("doc_id", "item_id", "start").agg(F.max(F.struct(F.size("equal").alias("n"), "item_words", "equal")).alias("p"))
+    places = places.select("doc_id", "item_id", "start", "p.*")
+    best = places.groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("n", "item_words", (-F.col("start")).alias("back"), "equal")).alias("b"),
+        F.flatten(F.collect_set(_in_runs(F.col("equal"), 3))).alias("others"),
+        F.max(F.size(_in_runs(F.col("equal"), min_quote)) > 0).alias("quoted"))
+    best = best.withColumn("matched_words", F.size(F.array_union("b.equal", "others")))
+    best = best.where(F.col("quoted") | (F.col("matched_words") >= min_match * F.col("b.item_words")))
+    return best.select("doc_id", "item_id", "matched_words", "b.item_words", (-F.col("b.back")).alias("start_word"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark items that stored documents repeat, at least four fifths word for word."""
+    """Benchmark items that stored documents repeat for the most part, or quote at length."""
     return benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -64,6 +64,16 @@ def test_overlaps_allow_changed_words(docs, spark):
     assert got == {(i, 1, 28, 20) for i in (1, 2, 3, 4)}
 
 
+def test_overlaps_allow_added_and_missing_words_and_find_long_quotes(spark):
+    item, other = some_words(59, 30), some_words(200, 31)
+    texts = [other[:50] + item[:30] + ["added"] + item[30:] + other[50:], item[:20] + item[21:40] + item[41:],
+             other[:80] + item[:30] + other[80:], other[:80] + item[:12] + other[80:]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    got = {r.doc_id: (r.matched_words, r.start_word) for r in benchmark_overlaps(df, items).collect()}
+    assert got == {0: (59, 50), 1: (57, 0), 2: (30, 80)}
+
+
 def test_shared_passages_reach_their_ends(docs):
     got = {(r.doc_id, r.source_id): (r.start_word, r.end_word) for r in passages.shared_passages(docs).collect()}
     assert got[4, 1] == (0, 120) and got[2, 1] == (0, 120) and got[3, 1] == (0, 70)
