@@ -36,9 +36,14 @@ INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 # "at" and "dot" in brackets stand for the signs anywhere; bare words only
 # between the parts of one address, so ordinary prose stays as it is.
 BRACKETED = re.compile(r"[ ]?(?:\[[ ]?(at|dot)[ ]?\]|\([ ]?(at|dot)[ ]?\)|\{[ ]?(at|dot)[ ]?\}|<(at|dot)>)[ ]?", re.I)
+# After an article, "dot" is mostly a noun ("at the dot product"), so there only
+# well-known endings and two letters that are no English word make an address.
 SPELLED_ADDRESS = re.compile(
-    r"(?<![\w.%+-])[\w.%+-]{1,64}(?P<at>[ ](?:at|AT)[ ])[\w-]{1,63}(?:(?:[ ](?:dot|DOT)[ ]|\.)[\w-]{1,63}){0,4}"
-    r"[ ](?:dot|DOT)[ ](?:com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu)(?![\w-])", re.I)
+    r"(?<![\w.%+-])[\w.%+-]{1,64}(?:[ ]at[ ]|@)"
+    r"(?!(?:the|an?|this|that|each|every)[ ]dot[ ](?!(?:com|org|net|edu|gov|info)(?![\w-])|"
+    r"(?!a[mnst]|b[ey]|do|he|i[fnst]|m[ey]|no|o[fnr]|so|to|u[ps]|we)[a-z]{2}(?![\w-])))"
+    r"[\w-]{1,63}(?:(?:[ ]dot[ ]|\.)[\w-]{1,63}){0,4}[ ]dot[ ][a-z]{2,63}(?![\w-])", re.I)
+SPELLED_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?:[ ]dot[ ]|\.)[0-9]{1,3}){3}(?!\w)", re.I)
 SPACED_SIGN = re.compile(r"[ ](?:at|dot)[ ]", re.I)
 SPELLED_DIGITS = re.compile(r"(?<!\w)(?:{0}|[0-9]+)(?:[ .-]{{1,3}}(?:{0}|[0-9]+)){{6,}}(?!\w)".format("|".join(DIGIT_WORDS)), re.I)
 # Letters and signs from outside the Latin script that the table above knows, and invisible ones.
@@ -145,6 +150,8 @@ def disguised_spans(text: str) -> list[tuple[int, int, str]]:
     t.rewrite([(*m.span(), signs[next(filter(None, m.groups())).lower()]) for m in BRACKETED.finditer(t.text)])
     t.rewrite([(a.start() + m.start(), a.start() + m.end(), signs[m[0].strip().lower()])
                for a in SPELLED_ADDRESS.finditer(t.text) for m in SPACED_SIGN.finditer(a[0])])
+    t.rewrite([(a.start() + m.start(), a.start() + m.end(), ".")
+               for a in SPELLED_IP.finditer(t.text) for m in SPACED_SIGN.finditer(a[0])])
     t.rewrite(list(_spell_out(t.text)))
     return [(*t.source(s, e), kind) for s, e, kind in plain_spans(t.text)] if t.text != text else []
 

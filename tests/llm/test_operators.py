@@ -112,6 +112,10 @@ def test_vectors_link_by_cosine(spark):
     ("at 10.0.0.1, not 10.0.0.256", ["10.0.0.1"]),
     ("call +1 (555) 010-0199.", ["+1 (555) 010-0199"]),
     ("we met at noon. one two three", []),
+    ("write jo at mail dot nl or flo at post dot example dot app today", ["jo at mail dot nl", "flo at post dot example dot app"]),
+    ("write jo@mail dot jp today", ["jo@mail dot jp"]),
+    ("host 10 dot 0 dot 0 dot 1 is up, 10 dot 0 dot 0 dot 256 is not", ["10 dot 0 dot 0 dot 1"]),
+    ("look at the dot product, then at the dot on top", []),
     ("", []),
 ])
 def test_personal_data_places(text, found):
