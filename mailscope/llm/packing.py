@@ -131,7 +131,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
 
     Similar documents are sorted together by the smallest hash of their token
     pairs; every run of up to 512 of them is a shard with its own BM25 index,
-    whose term weights count the documents of the whole table.
+    whose term weights count the documents of the whole table. Neighbours are
+    sought within the shard only.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = f.read()
@@ -187,7 +188,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
                     sequence += 1
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return tokens.repartitionByRange("near", "doc_id").select("doc_id", "ids").mapInPandas(
+    by_likeness = tokens.repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
+    return by_likeness.select("doc_id", "ids").mapInPandas(
         pack, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

@@ -189,3 +189,20 @@ def test_packing_covers_every_token_once(docs):
         own = sorted((r.start, r.length) for r in rows if r.doc_id == i)
         assert [s for s, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]
         assert sum(n for _, n in own) == next(r.doc_tokens for r in rows if r.doc_id == i)
+
+
+def test_packing_puts_copies_together(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [" ".join(some_words(8, 1000 + i)) for i in range(250)]
+    df = spark.createDataFrame(list(enumerate(texts * 8)), "doc_id int, text string")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = pack_documents(df, path, end_id=2, window=256).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # A window has room for about seven texts: copies of one, and rests of others that were cut.
+    held: dict[int, set[int]] = {}
+    for r in rows:
+        held.setdefault(r.sequence_id, set()).add(r.doc_id % 250)
+    assert np.mean([len(texts) for texts in held.values()]) < 3.5
