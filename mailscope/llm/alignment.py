@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mailscope.llm.common import saved, text_slices
+from mailscope.llm.common import saved, slices
 from mailscope.sources.tables import read_table
 
 # Words that a task remembers twice over, rare ones first forgotten; longer ones are never remembered.
-KNOWN_WORDS, LONG_WORD = 150_000, 200
+KNOWN_WORDS, LONG_WORD = 300_000, 200
 # New words are tokenized this many at a time.
 WORDS_AT_ONCE = 500
+# Characters of text, and tokens of stored rows, that are worked on at once.
+TEXT_AT_ONCE, TOKENS_AT_ONCE = 2_000_000, 500_000
 # Token pairs that are counted in memory, and that are sent to all tasks at once (16 bytes each).
 PAIRS_AT_ONCE = 4_000_000
 
@@ -68,8 +70,9 @@ class TokenizerPair:
         # How a token is written in a group's text, before another token of the group and as its last.
         self.written = [f"{i}{end}" for size, last in ((len(self.a_bytes), "|"), (len(pieces), ";"))
                         for i in range(size) for end in (",", last)]
-        self.recent: dict[str, tuple | None] = {}
-        self.older: dict[str, tuple | None] = {}
+        self.recent: dict[str, tuple[bytes, bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, bytes, str]] = {}
+        self.unfit: set[str] = set()  # words among them that cannot be aligned
 
     def _a_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids and byte ends of A's tokens: cut by character offsets, then by bytes inside a character."""
@@ -110,7 +113,8 @@ class TokenizerPair:
         if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) != data
                 or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data):
             if len(words) == 1:
-                self.recent[words[0]] = None
+                self.recent[words[0]] = (b"", b"", "")
+                self.unfit.add(words[0])
             else:  # one word is at fault, and the others are sound
                 self._learn(words[: len(words) // 2])
                 self._learn(words[len(words) // 2 :])
@@ -121,7 +125,7 @@ class TokenizerPair:
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
         written = np.concatenate([2 * a + a_last, 2 * (b + len(self.a_bytes)) + b_last])[order].tolist()
         texts = list(map(self.written.__getitem__, written))
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        ends = np.cumsum([len(w) + 1 for w in (words if text.isascii() else map(str.encode, words))])
         a_cut, b_cut = (np.searchsorted(e, ends, "right").tolist() for e in (a_ends, b_ends))
         a, b = a.astype("<i4").tobytes(), b.astype("<i4").tobytes()
         i = j = 0
@@ -146,16 +150,18 @@ class TokenizerPair:
             self._learn([word])
         out = []
         for words in split:
-            found = [self.recent[w] for w in words]
-            if None in found:
-                found = []
-            out.append((b"".join([f[0] for f in found]), b"".join([f[1] for f in found]),
-                        "".join([f[2] for f in found])[:-1]))
+            if words and self.unfit.isdisjoint(words):
+                a, b, groups = zip(*map(self.recent.__getitem__, words))
+                out.append((b"".join(a), b"".join(b), "".join(groups)[:-1]))
+            else:
+                out.append((b"", b"", ""))
         for word in odd:
             if len(word) > LONG_WORD:
                 del self.recent[word]
+                self.unfit.discard(word)
         if len(self.recent) > KNOWN_WORDS:
             self.older, self.recent = self.recent, {}
+            self.unfit &= self.older.keys()
         return out
 
 
@@ -167,7 +173,7 @@ def _pair(byte_json: str, piece_model: bytes) -> TokenizerPair:
 def _aligned(byte_json: str, piece_model: bytes):
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair = _pair(byte_json, piece_model)
-        for frame in text_slices(frames, "text"):
+        for frame in slices(frames, "text", TEXT_AT_ONCE):
             found = pair.tokens(frame["text"].fillna("").tolist())
             yield pd.DataFrame({
                 "id": frame["id"],
@@ -235,9 +241,7 @@ def _totals(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 def _pair_counts(vocabularies: Vocabularies):
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-        for frame in frames:
-            if not len(frame):
-                continue
+        for frame in slices(frames, "a_ids", TOKENS_AT_ONCE):
             some = np.unique(vocabularies.links(frame)[0], return_counts=True)
             codes.append(some[0])
             counts.append(some[1])
@@ -274,20 +278,18 @@ def _looked_up(vocabularies: Vocabularies, table):
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, counts, best = table.value
-        for frame in frames:
-            if not len(frame):
-                continue
+        for frame in slices(frames, "a_ids", TOKENS_AT_ONCE):
             found, sizes = vocabularies.links(frame)
             place = np.searchsorted(codes, found)
             place[place == len(codes)] = 0
             hit = codes[place] == found
             row = np.repeat(np.arange(len(frame)), sizes)[hit]
-            frame["n_links"] = sizes
+            ends = np.searchsorted(row, np.arange(len(frame)), "right")
+            added = {}
             for column, values in (("n_best", best), ("count_sum", counts)):
                 upto = np.append(0, np.cumsum(values[place[hit]], dtype=np.int64))
-                ends = np.searchsorted(row, np.arange(len(frame)), "right")
-                frame[column] += np.diff(upto[ends], prepend=0)
-            yield frame
+                added[column] = frame[column] + np.diff(upto[ends], prepend=0)
+            yield frame.assign(n_links=sizes, **added)
 
     return run
 

@@ -74,14 +74,14 @@ def whole_groups(frames: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFr
         yield pd.concat(held)
 
 
-def text_slices(frames: Iterable[pd.DataFrame], column: str, characters: int = 2_000_000) -> Iterator[pd.DataFrame]:
-    """Re-cut batches so that the texts of one hold about ``characters`` at most, or are a single one."""
+def slices(frames: Iterable[pd.DataFrame], column: str, most: int) -> Iterator[pd.DataFrame]:
+    """Re-cut batches so that the texts or arrays of one hold ``most`` elements at most, or are a single one."""
     for frame in frames:
         ends = frame[column].str.len().fillna(0).cumsum().to_numpy()
         start = 0
         while start < len(frame):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + characters, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield frame.iloc[start:stop]
             start = stop
 
