@@ -23,7 +23,7 @@ answer; running again redoes the same batch and counts it once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -40,12 +40,13 @@ from mailscope.operators.aggregates import (
 )
 from mailscope.operators.classify import classify_destination, enrich
 from mailscope.operators.filesets import extract_files, lines_of_files, unseen_files
-from mailscope.operators.merge import merge_exact, merge_pairwise
+from mailscope.operators.merge import merge_exact, merge_pairwise, take_out_exact
 from mailscope.functions.files import file_uri
 from mailscope.incremental.store import EXACT, MODES, PAIRWISE, SummaryStore
 from mailscope.operators.rankings import with_global_rank
 from mailscope.sources.extracts import scan_extract_files
 from mailscope.sources.files import list_landed_files
+from mailscope.sources.layouts import Layout, scan_mixed_extracts
 
 # Measurement lines of a refresh: either all lines with their ``source_file``
 # (the batch is picked by a semi join; a table partitioned by source_file
@@ -186,6 +187,29 @@ def refresh(
     return RefreshOutcome(staged.version, staged.new_files, staged.raw_rows, committed=True)
 
 
+def retire_files(store: SummaryStore, files: DataFrame, lines: LineSource, zips: DataFrame) -> RefreshOutcome:
+    """Take files out of an exact store's summaries, such as copies of other files, and commit.
+
+    ``files`` names them in ``source_file``. Only files that the ledger holds and
+    that were not retired before are taken out, so a rerun changes nothing. They
+    stay in the ledger, so no refresh folds them in again.
+    """
+    if store.mode() != EXACT:
+        raise ValueError("files can be taken out of exact summaries only")
+    current = store.committed_version()
+    named = files.select(F.col("source_file").alias("path")).distinct()
+    held = named.join(store.ledger(current), "path", "left_semi")
+    version = current + 1
+    store.stage(version, {"retired": unseen_files(held, store.retired(current))})
+    batch_files = store.read("retired", version).select(F.col("path").alias("source_file"))
+    if batch_files.isEmpty():
+        return RefreshOutcome(current, 0, 0, committed=False)
+    part = _batch_state(_batch_lines(lines, batch_files), zips)
+    store.stage(version, {"state": take_out_exact(store.read("state", current), part, STATE_KEYS)})
+    store.commit(version, EXACT, new_files=0, raw_rows=0)
+    return RefreshOutcome(version, 0, 0, committed=True)
+
+
 def refresh_landing(
     spark: SparkSession,
     store: SummaryStore,
@@ -193,20 +217,22 @@ def refresh_landing(
     zips: DataFrame,
     mode: str | None = None,
     spread: int | None = None,
+    layouts: Sequence[Layout] | None = None,
 ) -> RefreshOutcome:
     """Refresh from a landing folder of gzipped CSV extracts, reading only the new files.
 
     ``spread`` deals the batch's lines over that many tasks after the read,
-    for very large (unsplittable) files.
+    for very large (unsplittable) files. ``layouts`` declares the headers that
+    the files may have; without it, all must have the plain one.
     """
 
     def read_batch(batch_files: DataFrame) -> DataFrame:
         # Only the batch's file locations reach the driver, to name the files to read.
-        uris = batch_files.select(file_uri(landing, "source_file").alias("uri")).collect()
-        lines = scan_extract_files(spark, [row.uri for row in uris])
+        uris = [r.uri for r in batch_files.select(file_uri(landing, "source_file").alias("uri")).collect()]
+        lines = scan_mixed_extracts(spark, uris, layouts) if layouts else scan_extract_files(spark, uris)
         return lines.repartition(spread) if spread else lines
 
     return refresh(store, list_landed_files(spark, landing), read_batch, zips, mode)
 
 
-__all__ = ["LineSource", "RefreshOutcome", "StagedRefresh", "refresh", "refresh_landing", "stage_refresh"]
+__all__ = ["LineSource", "RefreshOutcome", "StagedRefresh", "refresh", "refresh_landing", "retire_files", "stage_refresh"]

@@ -134,6 +134,17 @@ class SummaryStore:
             "entry_no", "path", F.col("version").cast("bigint").alias("version")
         )
 
+    def retired(self, version: int | None = None) -> DataFrame:
+        """Names of files taken out of the summaries up to a version (default: committed): ``path``."""
+        v = self.committed_version() if version is None else version
+        try:
+            entries = self.spark.read.schema("path string, version bigint").parquet(f"{self.root}/retired")
+        except AnalysisException as err:
+            if _missing(err):
+                return self.spark.createDataFrame([], "path string")
+            raise
+        return entries.where(F.col("version") <= (v or 0)).select("path")
+
     def ledger_report(self, version: int | None = None) -> DataFrame:
         """The ledger in entry order with ``is_new`` marking the names the version added."""
         v = self._version(version)

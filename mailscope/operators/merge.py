@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.operators.aggregates import STATE_KEYS, rollup_state
+from mailscope.operators.aggregates import STATE_KEYS, STATE_VALUE_COLUMNS, rollup_state
 
 
 def merge_pairwise(
@@ -40,6 +40,16 @@ def merge_exact(old_state: DataFrame, batch_state: DataFrame, keys: Sequence[str
     return rollup_state(old_state.unionByName(batch_state), keys)
 
 
+def take_out_exact(state: DataFrame, part: DataFrame, keys: Sequence[str] = STATE_KEYS) -> DataFrame:
+    """Take a part, such as some files' lines, out of a measure state that holds it.
+
+    Groups left without rows are dropped. Counts stay exact; sums may differ from
+    those of the remaining lines in their last digits.
+    """
+    negative = part.select(*keys, *[(-F.col(c)).alias(c) for c in STATE_VALUE_COLUMNS])
+    return rollup_state(state.unionByName(negative), keys).where("records > 0")
+
+
 def replay_pairwise(
     start: DataFrame,
     batches: DataFrame,

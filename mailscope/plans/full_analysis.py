@@ -11,6 +11,7 @@ smaller here) and let a class filter skip row groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from mailscope.plans.enriched_sql import ENRICHED_ROWS_SQL
 from mailscope.plans.reports import class_report, product_report, worst_rural_districts
 from mailscope.session import new_run_dir
 from mailscope.sources.extracts import scan_extracts
+from mailscope.sources.layouts import Layout, scan_mixed_extracts
 from mailscope.sources.tables import TableSet
 from mailscope.sources.zips import scan_zip_classes
 
@@ -65,10 +67,16 @@ def full_analysis(lines: DataFrame, zips: DataFrame, out: str, spread: int | Non
 
 
 def full_analysis_from_extracts(
-    spark: SparkSession, landing: str, zip_list_csv: str, out: str, spread: int | None = None
+    spark: SparkSession, landing: str, zip_list_csv: str, out: str, spread: int | None = None,
+    layouts: Sequence[Layout] | None = None,
 ) -> FullAnalysis:
-    """The full run over the gzipped CSV extracts of a landing folder and the ZIP list CSV."""
-    return full_analysis(scan_extracts(spark, landing), scan_zip_classes(spark, zip_list_csv), out, spread)
+    """The full run over the gzipped CSV extracts of a landing folder and the ZIP list CSV.
+
+    ``layouts`` declares the headers that the files may have; without it, all
+    must have the plain one.
+    """
+    lines = scan_mixed_extracts(spark, landing, layouts) if layouts else scan_extracts(spark, landing)
+    return full_analysis(lines, scan_zip_classes(spark, zip_list_csv), out, spread)
 
 
 def full_analysis_from_tables(spark: SparkSession, folder: str) -> DataFrame:
