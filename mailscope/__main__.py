@@ -19,7 +19,7 @@ import sys
 
 from mailscope.incremental.refresh import refresh_landing
 from mailscope.incremental.store import EXACT, PAIRWISE, SummaryStore
-from mailscope.plans import checks, dashboard, ingest, reports, state_reports
+from mailscope.plans import checks, dashboard, ingest, reports, state_reports, trends
 from mailscope.plans.export import EXPORTS, export_summaries
 from mailscope.plans.full_analysis import full_analysis_from_extracts
 from mailscope.session import build_session
@@ -31,7 +31,7 @@ from mailscope.streaming.refresh_stream import start_enriched_stream, start_summ
 # Reports runnable by name over a folder of Parquet tables.
 REPORTS = {
     name[: -len("_from_tables")]: fn
-    for module in (reports, dashboard, checks, ingest)
+    for module in (reports, dashboard, checks, ingest, trends)
     for name, fn in vars(module).items()
     if name.endswith("_from_tables") and callable(fn)
 }

@@ -41,6 +41,8 @@ from mailscope.schemas import (
 PAIRWISE = "pairwise"
 EXACT = "exact"
 MODES = (PAIRWISE, EXACT)
+# Kept by a stream, whose checkpoint is its ledger; a refresh must not write here.
+STREAM = "stream"
 
 COMMIT_SCHEMA = (
     "version bigint, mode string, committed_at timestamp, new_files bigint, raw_rows bigint"
@@ -97,7 +99,7 @@ class SummaryStore:
         """The merge mode fixed at the first commit, or None for an empty store."""
         return self._latest()[1]
 
-    def commit(self, version: int, mode: str, new_files: int, raw_rows: int | None) -> None:
+    def commit(self, version: int, mode: str, new_files: int | None, raw_rows: int | None) -> None:
         """Publish a fully written version."""
         row = [(version, mode, datetime.now(timezone.utc), new_files, raw_rows)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/commits")
@@ -156,9 +158,7 @@ class SummaryStore:
 
     def _summary(self, name: str, from_state, version: int | None) -> DataFrame:
         v = self._version(version)
-        if self.mode() == EXACT:
-            return from_state(self.read("state", v))
-        return self.read(name, v)
+        return self.read(name, v) if self.mode() == PAIRWISE else from_state(self.read("state", v))
 
     def class_summary(self, version: int | None = None) -> DataFrame:
         return self._summary("class", class_summary_from_state, version)

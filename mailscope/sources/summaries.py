@@ -17,6 +17,8 @@ def scan_summary(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .option("pathGlobFilter", "*.csv")
     )
     try:
@@ -31,15 +33,15 @@ def write_summary(summary: DataFrame, folder: str) -> None:
     """Overwrite a summary export as CSV with a header.
 
     The dashboard concatenates every ``*.csv`` part, so the part count is
-    left to the plan. Values keep their spaces and quotes; an empty string
-    is written quoted, though CSV readers (Spark's and the dashboard's) read
-    it back as missing, like a NULL.
+    left to the plan. Values keep their spaces, line breaks and quotes (doubled,
+    as CSV readers expect); an empty string reads back as missing, like a NULL.
     """
     (
         summary.write.mode("overwrite")
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("emptyValue", "")
         .csv(folder)
     )

@@ -78,3 +78,19 @@ class TableSet:
     @cached_property
     def mailtype_summary(self) -> DataFrame:
         return self.table("mailtype_summary").select("prodt", "rural_urban", "records", "avg_score")
+
+    @cached_property
+    def stored_lane_summary(self) -> DataFrame:
+        return self.table("stored_lane_summary").select(
+            "origin_class", "dest_class", "records", "avg_score", "avg_days"
+        )
+
+    @cached_property
+    def extract_periods(self) -> DataFrame:
+        """The week that each file's lines measure."""
+        return self.table("extract_periods").select("path", "week_start")
+
+    @cached_property
+    def mail_volumes(self) -> DataFrame:
+        """Pieces mailed per week, origin district and product."""
+        return self.table("mail_volumes").select("week_start", "orgn_dist_name", "prodt", "pieces")

@@ -18,6 +18,13 @@ TABLES = (
     "rural_urban_summary",
     "district_summary",
     "mailtype_summary",
+    "stored_lane_summary",
+    "extract_periods",
+    "mail_volumes",
+    "zip_classes_update",
+    "relanded_files",
+    "relanded_lines",
+    "raw_extract_lines",
 )
 
 
