@@ -35,6 +35,11 @@ class FullAnalysis:
     product_report: DataFrame
     worst_rural_districts: DataFrame
 
+    def write_reports(self, out: str) -> None:
+        """Write the three reports as Parquet folders under ``out``, each in its order."""
+        for name in ("class_report", "product_report", "worst_rural_districts"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+
 
 def write_enriched(enriched: DataFrame, out: str) -> None:
     """Overwrite the enriched table as unpartitioned Parquet."""

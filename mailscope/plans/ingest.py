@@ -8,9 +8,12 @@ them per file, reading the ``source_file`` column alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.functions.files import is_extract_name
 from mailscope.operators.classify import with_key_stats
 from mailscope.operators.filesets import extract_files, line_counts, lines_of_files, ordered_backlog, unseen_files
 from mailscope.operators.quality import reliable
@@ -66,6 +69,52 @@ def unprocessed_files_from_tables(spark: SparkSession, folder: str) -> DataFrame
     return unprocessed_files(t.landed_files, t.processed_files, t.measurements)
 
 
+def file_reconciliation(manifest: DataFrame, fetched: DataFrame, listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every extract file by name, with how far it came and where it was lost.
+
+    One row per ``path`` found in the published list, the fetched record or the
+    ledger, or landed under an extract file's name. ``published``, ``fetched`` and
+    ``processed`` count its entries there. A file ``awaits_fetch`` when published
+    but not fetched, ``awaits_refresh`` when landed as an extract but not
+    processed, and is ``lost`` when fetched but not landed: no later run would
+    fetch it again. Blank names are left out. The four lists are stacked and
+    counted by name, in one exchange.
+    """
+    sides = {"published": manifest, "fetched": fetched, "processed": ledger, "_landed": listing}
+    stacked = [df.select("path", *[F.lit(int(name == side)).alias(name) for name in sides]) for side, df in sides.items()]
+    counts = reduce(DataFrame.unionByName, stacked).where("path <> ''").groupBy("path").agg(
+        *[F.sum(name).alias(name) for name in sides])
+    landed, extract = F.col("_landed") > 0, is_extract_name("path")
+    named = F.col("published") + F.col("fetched") + F.col("processed") > 0
+    return counts.where(named | extract).select(
+        "path", "published", "fetched", landed.alias("landed"), "processed",
+        ((F.col("published") > 0) & (F.col("fetched") == 0)).alias("awaits_fetch"),
+        (landed & extract & (F.col("processed") == 0)).alias("awaits_refresh"),
+        ((F.col("fetched") > 0) & ~landed).alias("lost"),
+    )
+
+
+FILE_RECONCILIATION_SQL = """
+WITH names AS (
+  SELECT path FROM extract_manifest UNION SELECT path FROM fetched_files UNION SELECT path FROM processed_files
+  UNION SELECT path FROM landed_files
+        WHERE NOT contains(path, '/') AND starts_with(path, 'extract') AND ends_with(path, '.gz')
+),
+counted AS (
+  SELECT path, (SELECT count(*) FROM extract_manifest m WHERE m.path = n.path) AS published,
+         (SELECT count(*) FROM fetched_files f WHERE f.path = n.path) AS fetched,
+         path IN (SELECT path FROM landed_files) AS landed,
+         (SELECT count(*) FROM processed_files p WHERE p.path = n.path) AS processed
+  FROM names n WHERE path <> ''
+)
+SELECT *, published > 0 AND fetched = 0 AS awaits_fetch,
+       landed AND processed = 0 AND NOT contains(path, '/') AND starts_with(path, 'extract') AND ends_with(path, '.gz')
+         AS awaits_refresh,
+       fetched > 0 AND NOT landed AS lost
+FROM counted
+"""
+
+
 DOWNLOAD_BACKLOG_SQL = """
 WITH p AS (
   SELECT entry_no, path,

@@ -62,6 +62,7 @@ def start_summary_stream(
     ``spread`` deals each batch's lines over that many tasks after the read,
     for very large (unsplittable) files. ``results`` also publishes the five
     summary folders that a dashboard loads, as one set with each version.
+    ``checkpoint`` and ``out`` belong together: start both anew, or neither.
     """
     lines = _spread(read_extract_stream(spark, landing, header=header, max_files_per_trigger=max_files_per_trigger),
                     spread)
