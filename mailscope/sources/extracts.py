@@ -38,6 +38,7 @@ def _csv_options(header: Sequence[str]) -> dict[str, str]:
     return {
         "header": "true",
         "enforceSchema": "false",
+        "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",

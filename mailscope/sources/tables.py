@@ -94,3 +94,17 @@ class TableSet:
     def mail_volumes(self) -> DataFrame:
         """Pieces mailed per week, origin district and product."""
         return self.table("mail_volumes").select("week_start", "orgn_dist_name", "prodt", "pieces")
+
+    @cached_property
+    def zip_classes_update(self) -> DataFrame:
+        """The ZIP list's next release."""
+        return self.table("zip_classes_update").select(*ZIP_LIST_COLUMNS)
+
+    @cached_property
+    def relanded_files(self) -> DataFrame:
+        """Files that landed again under their old name, one row per further landing."""
+        return self.table("relanded_files").select("path", "relanded_at")
+
+    @cached_property
+    def relanded_lines(self) -> DataFrame:
+        return self.table("relanded_lines").select(*LINE_COLUMNS, "relanded_at")
