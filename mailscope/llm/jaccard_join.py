@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailscope.llm.common import mix, rows_for_ids, saved, whole_groups, window_hashes, word_hashes, words
+from mailscope.llm.common import mix, rows_for_ids, saved, slices, whole_groups, window_hashes, word_hashes, words
 from mailscope.llm.components import connected_components
 from mailscope.sources.tables import read_table
 
@@ -17,6 +17,8 @@ from mailscope.sources.tables import read_table
 GROUPS = 64
 # Points of one leaf of the tree, and of one block of a very common shingle.
 LEAF, BLOCK = 32, 1024
+# Characters of text worked on at once.
+TEXT_AT_ONCE = 2_000_000
 # Documents looked at to find very common shingles. They are only ordered last,
 # so this bounds memory and changes no result.
 ORDER_SAMPLE = 2000
@@ -32,7 +34,7 @@ def _common_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(ORDER_SAMPLE)
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames, "text", TEXT_AT_ONCE):
             for text in frame["text"]:
                 yield pd.DataFrame({"s": shingle_set(text, shingle).view(np.int64)})
 
@@ -50,7 +52,7 @@ def _profiles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     common = _common_shingles(docs, shingle)
 
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames, "text", TEXT_AT_ONCE):
             rows = []
             for text in frame["text"]:
                 s = shingle_set(text, shingle)
@@ -72,23 +74,41 @@ def _profiles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those pairs ``a, b`` of documents whose whole shingle sets overlap enough.
 
-    The sets are compared by the upper halves of their hashes, which halves
-    what is moved: in a pair of 10,000 shingles each, a wrong match has odds of
-    about one in 500 and would shift the overlap by one.
+    The sets are compared by the upper halves of their hashes first, which halves
+    what is moved. Equal halves of different hashes can shift an overlap by a few
+    shingles, so pairs that close to the limit are compared by whole hashes.
+    """
+    rated = saved(_rated(pairs, docs, shingle, percent, whole=False), "rated-pairs")
+    # Two sets of n shingles in all have fewer than n * n / 2 ** 33 such halves on average.
+    shift = (2 + F.col("total") * F.col("total") / 2.0**32) * (100 + percent)
+    close, sure = rated.where(F.abs("margin") <= shift), rated.where(F.col("margin") > shift)
+    again = _rated(close.select("a", "b"), docs, shingle, percent, whole=True).where("margin >= 0")
+    return sure.unionByName(again).select("a", "b")
+
+
+def _rated(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int, whole: bool) -> DataFrame:
+    """Pairs with the ``total`` size of their sets and their ``margin``.
+
+    The margin is 0 where they overlap just enough, and each shared shingle adds 100 + percent.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [(shingle_set(t, shingle) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in frame["text"]]
+        for frame in slices(frames, "text", TEXT_AT_ONCE):
+            found = [shingle_set(t, shingle) for t in frame["text"]]
+            if whole:
+                found = [s.view(np.int64) for s in found]
+            else:
+                found = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in found]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "s": found})
 
-    found = saved(rows_for_ids(docs, ids).mapInPandas(sets, "doc_id long, s array<int>"), "sets")
+    kind = "bigint" if whole else "int"
+    found = saved(rows_for_ids(docs, ids).mapInPandas(sets, f"doc_id long, s array<{kind}>"), "sets")
     both = pairs.join(found.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a").join(
         found.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
-    both = both.select("a", "b", shared.alias("i"), (F.size("sa") + F.size("sb")).alias("t"))
-    return both.where(F.col("i") * 100 >= percent * (F.col("t") - F.col("i"))).select("a", "b")
+    total = (F.size("sa") + F.size("sb")).cast("bigint")
+    return both.select("a", "b", total.alias("total"), (shared.cast("bigint") * (100 + percent) - percent * total).alias("margin"))
 
 
 def _least_overlap(total, percent: int):

@@ -84,7 +84,8 @@ def chains(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
     exclusive. A chain's score is its seeds' words less GAP_COST for each word
     between seeds. The cost of a gap splits into parts of its two ends, so the
     best predecessor is a prefix maximum in the tree. A jump of more than
-    MAX_GAP words in either text ends a chain.
+    MAX_GAP words in either text ends a chain: if the best predecessor is that
+    far away, the best one within reach is looked for among the latest matches.
     """
     order = np.lexsort((b, a))
     a, b = a[order].tolist(), b[order].tolist()
@@ -93,6 +94,8 @@ def chains(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
     found: list[list[int]] = []
     member: list[int] = []
     waiting: list[tuple[int, tuple[float, int]]] = []
+    worth: list[float] = []
+    near = 0  # the first match within reach in the first text
     for i, (x, y) in enumerate(zip(a, b)):
         # Matches at the same word of the first text cannot follow each other.
         if i and a[i - 1] != x:
@@ -100,9 +103,13 @@ def chains(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
                 tree.update(place, value)
             waiting.clear()
         score, before = tree.query(places[y] - 1)
+        while x - a[near] > MAX_GAP:
+            near += 1
+        if before >= 0 and (before < near or y - b[before] > MAX_GAP):
+            score, before = max(((worth[j], j) for j in range(near, i) if a[j] < x and 0 < y - b[j] <= MAX_GAP),
+                                default=(0.0, -1))
         gain = score - GAP_COST * (x + y)
-        chain = -1
-        if before >= 0 and x - a[before] <= MAX_GAP and y - b[before] <= MAX_GAP:
+        if before >= 0:
             chain = member[before]
             found[chain][1], found[chain][3] = max(found[chain][1], x + SEED_WORDS), max(found[chain][3], y + SEED_WORDS)
         else:
@@ -110,7 +117,8 @@ def chains(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
             chain = len(found)
             found.append([x, x + SEED_WORDS, y, y + SEED_WORDS])
         member.append(chain)
-        waiting.append((places[y], (gain + SEED_WORDS + GAP_COST * (x + y), i)))
+        worth.append(gain + SEED_WORDS + GAP_COST * (x + y))
+        waiting.append((places[y], (worth[i], i)))
     return [tuple(c) for c in found]
 
 

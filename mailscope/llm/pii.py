@@ -14,7 +14,8 @@ from mailscope.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# A match starts at the first digit of a number: if that one fails, so do all others.
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -93,7 +94,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     if not any(map(text.__contains__, "0123456789")):
         return found
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((*m.span(), "ip"))
     for m in CARD.finditer(text):
         digits = _digits(m[0])
