@@ -23,7 +23,7 @@ from mailscope.llm.common import saved, slices
 from mailscope.sources.tables import read_table
 
 # Words that a task remembers twice over, rare ones first forgotten; longer ones are never remembered.
-KNOWN_WORDS, LONG_WORD = 300_000, 200
+KNOWN_WORDS, LONG_WORD = 100_000, 200
 # New words are tokenized this many at a time.
 WORDS_AT_ONCE = 500
 # Characters of text, and tokens of stored rows, that are worked on at once.
@@ -240,6 +240,7 @@ def _totals(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 def _pair_counts(vocabularies: Vocabularies):
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _pair.cache_clear()  # all texts are tokenized, so this worker's words are no longer needed
         codes, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         for frame in slices(frames, "a_ids", TOKENS_AT_ONCE):
             some = np.unique(vocabularies.links(frame)[0], return_counts=True)

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.llm.common import saved
 from mailscope.sources.tables import read_table
 
 BUCKETS, WIDTH = 1 << 16, 8
@@ -126,30 +127,35 @@ def text_mean(text: bytes, buckets: np.ndarray) -> float:
     return float(buckets[ids] @ share)
 
 
-def train(examples: DataFrame, max_per_class: int = MAX_PER_CLASS) -> tuple[np.ndarray, float]:
-    """Fit a classifier on ``text, label`` rows; at most ``max_per_class`` of each label are used.
+def train(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS) -> tuple[np.ndarray, float]:
+    """Fit a classifier on the ``text`` of labelled rows; at most ``max_per_class`` of each label are used.
 
-    The rows with the smallest hashes are taken, so the choice does not depend
-    on order. Labels other than 0 and 1 and null labels are left out. Without
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label``. The rows
+    are chosen by the hashes of their ids, so the choice does not depend on
+    order, and only the chosen texts are fetched. Labels other than 0 and 1 and
+    null labels are left out; repeated ids count as often as they occur. Without
     examples of both labels every text scores the same.
     """
-    examples = examples.select(F.col("text").cast("string"), F.col("label").cast("int"))
-    picked = [examples.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(max_per_class).toPandas()
-              for k in (0, 1)]
-    counts = [examples.where(F.col("label") == k).count() for k in (0, 1)]
-    rows = pd.concat(picked)
+    labelled = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
+    labelled = saved(labelled.join(docs.select("doc_id"), "doc_id"), "labelled-ids")
+    found = dict(labelled.groupBy("label").count().collect())
+    counts = [found.get(k, 0) for k in (0, 1)]
     if not all(counts):
         return np.zeros(BUCKETS, np.float32), 3.0 if counts[1] else -3.0
+    ids = [labelled.where(F.col("label") == k).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
+           for k in (0, 1)]
+    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(ids[0].unionByName(ids[1])), "doc_id")
+    rows = rows.toPandas().sort_values(["doc_id", "text"])
     # Weigh each class as often as it occurs, however many of its rows were taken.
-    weight = np.repeat([counts[k] / len(picked[k]) for k in (0, 1)], [len(p) for p in picked])
-    labels = rows["label"].to_numpy().astype(np.int64)
-    return SubwordClassifier().fit(rows["text"].tolist(), labels, weight / weight.mean()).subword_scores()
+    labels_of = rows["label"].to_numpy().astype(np.int64)
+    weight = (np.array(counts) / np.maximum(np.bincount(labels_of, minlength=2), 1))[labels_of]
+    return SubwordClassifier().fit(rows["text"].tolist(), labels_of, weight / weight.mean()).subword_scores()
 
 
-def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """Add ``score``, the probability of label 1, to every row, from its whole text.
+def score_texts(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score") -> DataFrame:
+    """Add ``name``, the probability of label 1, to every row, from its whole text.
 
-    All columns are kept (an existing ``score`` is replaced). Null and empty
+    All columns are kept (an existing one of that name is replaced). Null and empty
     texts get the score of a text about which nothing is known.
     """
     buckets, offset = model
@@ -159,7 +165,7 @@ def score_texts(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
             means = [text_mean((t or "").encode("utf-8", "surrogatepass"), buckets) for t in texts]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(means) + offset, -500, 500))))
 
-    return docs.withColumn("score", F.pandas_udf(score, "double")(F.col("text").cast("string")))
+    return docs.withColumn(name, F.pandas_udf(score, "double")(F.col("text").cast("string")))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +173,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train(docs.where(~held_out).join(labels, "doc_id"))
+    model = train(docs.where(~held_out), labels)
     scored = score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
