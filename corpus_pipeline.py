@@ -23,8 +23,8 @@ from mailscope.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, learning from all labelled ones."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_texts(docs, model).where("score < 0.5").select(*docs.columns)
+    scored = score_texts(docs, train(docs, labels), name="_toxicity")
+    return scored.where("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +41,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in every text by its kind."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    found = find_personal_data(docs, keep=others).withColumnRenamed("redacted", "text")
-    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return found.withColumn("n_chars", length).select(*docs.columns)
+    # Other columns go by free names meanwhile, as the search adds columns of its own.
+    kept = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in ("text", "n_chars")}
+    found = find_personal_data(docs.withColumnsRenamed(kept), keep=list(kept.values()))
+    length = F.char_length("redacted").cast(docs.schema["n_chars"].dataType)
+    columns = {"text": F.col("redacted"), "n_chars": length} | {c: F.col(name) for c, name in kept.items()}
+    return found.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
