@@ -17,6 +17,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from mailscope.llm.common import saved, slices
@@ -274,8 +275,8 @@ def token_links(aligned: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return pairs.join(F.broadcast(top), "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def _looked_up(vocabularies: Vocabularies, table):
-    """Add what one part of the link counts says about each row."""
+def _looked_up(vocabularies: Vocabularies, table, columns: list[str]):
+    """Add what one part of the link counts says about each row, and return the named columns."""
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, counts, best = table.value
@@ -290,7 +291,7 @@ def _looked_up(vocabularies: Vocabularies, table):
             for column, values in (("n_best", best), ("count_sum", counts)):
                 upto = np.append(0, np.cumsum(values[place[hit]], dtype=np.int64))
                 added[column] = frame[column] + np.diff(upto[ends], prepend=0)
-            yield frame.assign(n_links=sizes, **added)
+            yield frame.drop(columns=["n_links", *added]).assign(n_links=sizes, **added)[columns]
 
     return run
 
@@ -317,18 +318,20 @@ def alignment_summary(docs: DataFrame, byte_json: str, piece_model: bytes, id_co
     code = F.col("a_id").cast("bigint") * len(vocabularies.b_sizes) + F.col("b_id")
     parts = max(1, -(-links.count() // PAIRS_AT_ONCE))
     zero = F.lit(0).cast("bigint")
-    rows = rows.select("*", *[zero.alias(c) for c in ("n_links", "n_best", "count_sum")])
+    sizes = [F.size(c).cast("bigint").alias(n) for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"))]
+    rows = rows.select("*", *sizes, *[zero.alias(c) for c in ("n_links", "n_best", "count_sum")])
     for part in range(parts):
         some = links.select(code.alias("code"), "n", "best").where(F.pmod(F.xxhash64("code"), F.lit(parts)) == part)
         table = some.toPandas().sort_values("code")
         sent = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("code", "n", "best")))
-        rows = rows.mapInPandas(_looked_up(vocabularies, sent), rows.schema)
-        if part + 1 < parts:
-            rows = saved(rows, "rated-tokens")
-    n_a, n_b = (F.size(c).cast("bigint") for c in ("a_ids", "b_ids"))
-    return rows.select(F.col("id").alias(id_col), n_a.alias("n_a"), n_b.alias("n_b"),
-                       (n_a + n_b - F.col("n_links")).alias("n_groups"), "n_links", "n_best", "count_sum",
-                       "groups_sha256")
+        more = part + 1 < parts
+        # The tokens themselves go no further than the last part.
+        fields = [f for f in rows.schema if more or f.name not in ("a_ids", "b_ids")]
+        rows = rows.mapInPandas(_looked_up(vocabularies, sent, [f.name for f in fields]), StructType(fields))
+        rows = saved(rows, "rated-tokens") if more else rows
+    return rows.select(F.col("id").alias(id_col), "n_a", "n_b",
+                       (F.col("n_a") + F.col("n_b") - F.col("n_links")).alias("n_groups"), "n_links", "n_best",
+                       "count_sum", "groups_sha256")
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
