@@ -18,7 +18,7 @@ import argparse
 import sys
 
 from mailscope.incremental.refresh import refresh_landing
-from mailscope.incremental.store import EXACT, PAIRWISE, SummaryStore
+from mailscope.incremental.store import EXACT, PAIRWISE, STREAM, SummaryStore
 from mailscope.plans import checks, dashboard, ingest, reports, state_reports, trends
 from mailscope.plans.export import EXPORTS, export_summaries
 from mailscope.plans.full_analysis import full_analysis_from_extracts
@@ -122,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
             "district_summary": store.district_summary(),
             "mailtype_summary": store.product_summary(),
         }
-        if store.mode() == EXACT:
+        if store.mode() != PAIRWISE:
             # Exact state carries both classes, so the direction chart's summaries come with it.
             state = store.read("state", store.committed_version())
             summaries["origin_summary"] = state_reports.origin_summary(state)
@@ -137,7 +137,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"adopted as version {version}")
     elif args.command == "dashboard":
         store = SummaryStore(spark, args.state)
-        if store.mode() != EXACT:
+        if store.mode() not in (EXACT, STREAM):
             raise SystemExit(f"{args.state} keeps {store.mode()} summaries; dashboards need an exact store")
         state = store.read("state", store.committed_version())
         STATE_REPORTS[args.name](state).show(args.rows, truncate=False)

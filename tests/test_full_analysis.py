@@ -10,6 +10,7 @@ from edge import FILE_ORDER, land_edge_file, lines_frame, zips_frame
 from mailscope.__main__ import main
 from mailscope.operators.classify import enrich
 from mailscope.plans.full_analysis import full_analysis_from_extracts
+from mailscope.plans.publish import published_rows
 
 
 def test_full_run_from_csv_writes_the_enriched_table_and_reports_from_it(spark, tmp_path):
@@ -69,11 +70,15 @@ def test_command_line_full_run_refresh_export_and_stream(spark, tmp_path):
         assert main(["export", "--state", str(tmp_path / "state"), "--out", str(tmp_path / "results")]) == 0
         assert main(["stream", *common, "--checkpoint", str(tmp_path / "ck"), "--out", str(tmp_path / "out"),
                      "--spread", "3"]) == 0
+        assert main(["export", "--state", str(tmp_path / "out"), "--out", str(tmp_path / "streamed")]) == 0
     text = buf.getvalue()
     assert "Worst rural districts" in text and "committed=True" in text
     for name in ("rural_urban_summary", "district_summary", "mailtype_summary", "origin_summary", "dest_summary"):
         assert any(p.suffix == ".csv" for p in (tmp_path / "results" / name).iterdir())
-    assert spark.read.parquet(str(tmp_path / "out" / "class")).count() == 3
+    # The stream keeps a store like the refresh, and both export the same rows.
+    exported = [sorted(map(tuple, published_rows(spark, str(tmp_path / out)).collect()), key=str)
+                for out in ("results", "streamed")]
+    assert exported[0] == exported[1] and sum(r[0] == "rural_urban_summary" for r in exported[0]) == 3
 
 
 def test_command_line_adopts_exported_summaries_and_a_json_ledger(spark, tmp_path):
