@@ -44,6 +44,7 @@ from mailscope.operators.merge import merge_exact, merge_pairwise, take_out_exac
 from mailscope.functions.files import file_uri
 from mailscope.incremental.store import EXACT, MODES, PAIRWISE, SummaryStore
 from mailscope.operators.rankings import with_global_rank
+from mailscope.sources.damaged import load_damaged_lines, scan_text_lines, sound_lines
 from mailscope.sources.extracts import scan_extract_files
 from mailscope.sources.files import list_landed_files
 from mailscope.sources.layouts import Layout, scan_mixed_extracts
@@ -218,18 +219,26 @@ def refresh_landing(
     mode: str | None = None,
     spread: int | None = None,
     layouts: Sequence[Layout] | None = None,
+    quarantine: str | None = None,
 ) -> RefreshOutcome:
     """Refresh from a landing folder of gzipped CSV extracts, reading only the new files.
 
     ``spread`` deals the batch's lines over that many tasks after the read,
     for very large (unsplittable) files. ``layouts`` declares the headers that
-    the files may have; without it, all must have the plain one.
+    the files may have; without it, all must have the plain one. With a
+    ``quarantine`` folder, damaged lines and files are set aside there and only
+    sound lines are folded in and counted; columns may then stand in any order.
     """
+    if layouts and quarantine:
+        raise ValueError("give either layouts or a quarantine")
 
     def read_batch(batch_files: DataFrame) -> DataFrame:
         # Only the batch's file locations reach the driver, to name the files to read.
         uris = [r.uri for r in batch_files.select(file_uri(landing, "source_file").alias("uri")).collect()]
-        lines = scan_mixed_extracts(spark, uris, layouts) if layouts else scan_extract_files(spark, uris)
+        if quarantine:
+            lines = sound_lines(load_damaged_lines(scan_text_lines(spark, uris), quarantine))
+        else:
+            lines = scan_mixed_extracts(spark, uris, layouts) if layouts else scan_extract_files(spark, uris)
         return lines.repartition(spread) if spread else lines
 
     return refresh(store, list_landed_files(spark, landing), read_batch, zips, mode)

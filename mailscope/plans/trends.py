@@ -159,3 +159,66 @@ FROM shares
 
 def rural_gap_by_product_mix_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return rural_gap_by_product_mix(enriched_rows(spark, folder))
+
+
+def service_breaks(enriched: DataFrame, periods: DataFrame, tie: float = 1e-9) -> DataFrame:
+    """The week in which the on-time rate of each district and class shifted most, with its level before and after.
+
+    The break is the week whose start best splits the group's lines into two with
+    a mean each, by least squares; the earliest of splits within ``tie`` of the
+    best. Groups with lines in one week only have none. Only weekly sums are
+    compared, so the windows hold one row per week.
+    """
+    group = ["orgn_dist_name", "rural_urban"]
+    finite = enriched.where(F.abs("score") < float("inf"))
+    weeks = weekly_state(finite, periods, group).where("week_start IS NOT NULL")
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = weeks.select(
+        *group, F.col("week_start").alias("break_week"),
+        F.sum("records").over(earlier).alias("records_before"), F.sum("score_sum").over(earlier).alias("sum_before"),
+        F.sum("records").over(whole).alias("n"), F.sum("score_sum").over(whole).alias("total"),
+    ).where("records_before IS NOT NULL").withColumn("records_after", F.col("n") - F.col("records_before"))
+    # By how much two means lower the sum of squares below that of one mean.
+    shift = F.col("sum_before") - F.col("records_before") * F.col("total") / F.col("n")
+    gained = splits.withColumn("gain", shift * shift * (1 / F.col("records_before") + 1 / F.col("records_after")))
+    best = gained.withColumn("best", F.max("gain").over(whole)).where(F.col("gain") >= F.col("best") - tie)
+    values = ["break_week", "records_before", "records_after", "sum_before", "total"]
+    first = best.groupBy(*group).agg(F.min(F.struct(*values)).alias("first")).select(*group, "first.*")
+    before = as_percent(F.col("sum_before") / F.col("records_before"))
+    after = as_percent((F.col("total") - F.col("sum_before")) / F.col("records_after"))
+    return first.select(*group, *values[:3], before.alias("before_pct"), after.alias("after_pct"),
+                        (after - before).alias("change_pct"))
+
+
+SERVICE_BREAKS_SQL = ENRICHED_ROWS_SQL + """
+, dated AS (
+  SELECT e.orgn_dist_name, e.rural_urban, e.score, p.week_start
+  FROM enriched e JOIN extract_periods p ON p.path = e.source_file
+  WHERE p.week_start IS NOT NULL AND isfinite(e.score)
+),
+splits AS (
+  SELECT w.orgn_dist_name, w.rural_urban, w.week_start AS break_week,
+         count(*) FILTER (WHERE d.week_start < w.week_start) AS records_before,
+         count(*) FILTER (WHERE d.week_start >= w.week_start) AS records_after,
+         100 * avg(d.score) FILTER (WHERE d.week_start < w.week_start) AS before_pct,
+         100 * avg(d.score) FILTER (WHERE d.week_start >= w.week_start) AS after_pct,
+         records_before * var_pop(d.score) FILTER (WHERE d.week_start < w.week_start)
+           + records_after * var_pop(d.score) FILTER (WHERE d.week_start >= w.week_start) AS squares
+  FROM (SELECT DISTINCT orgn_dist_name, rural_urban, week_start FROM dated) w
+  JOIN dated d ON d.orgn_dist_name IS NOT DISTINCT FROM w.orgn_dist_name
+              AND d.rural_urban IS NOT DISTINCT FROM w.rural_urban
+  GROUP BY w.orgn_dist_name, w.rural_urban, w.week_start
+),
+ranked AS (
+  SELECT *, min(squares) OVER (PARTITION BY orgn_dist_name, rural_urban) AS least FROM splits WHERE records_before > 0
+)
+SELECT orgn_dist_name, rural_urban, break_week, records_before, records_after, before_pct, after_pct,
+       after_pct - before_pct AS change_pct
+FROM ranked WHERE squares <= least + 1e-9
+QUALIFY row_number() OVER (PARTITION BY orgn_dist_name, rural_urban ORDER BY break_week) = 1
+"""
+
+
+def service_breaks_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return service_breaks(enriched_rows(spark, folder), TableSet(spark, folder).extract_periods)

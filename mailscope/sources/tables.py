@@ -108,3 +108,8 @@ class TableSet:
     @cached_property
     def relanded_lines(self) -> DataFrame:
         return self.table("relanded_lines").select(*LINE_COLUMNS, "relanded_at")
+
+    @cached_property
+    def raw_extract_lines(self) -> DataFrame:
+        """Newly arrived extract files as text, one row per line."""
+        return self.table("raw_extract_lines").select("source_file", "line_no", "line")

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from mailscope.plans.trends import on_time_trend, rural_gap_by_product_mix, volume_weighted_rates
+from mailscope.plans.trends import on_time_trend, rural_gap_by_product_mix, service_breaks, volume_weighted_rates
 
 ROW = "source_file string, rural_urban string, orgn_dist_name string, prodt string, score double, " \
       "avg_days_to_delr double, score_plus_1 double"
@@ -68,3 +68,15 @@ def test_a_class_without_lines_leaves_no_gap(spark):
     assert [tuple(r) for r in rural_gap_by_product_mix(rows(spark, ("f", "Yes", "a", "p", 0.5))).collect()] == [
         ("p", 1.0, None, 50.0, None, None, None)]
     assert rural_gap_by_product_mix(rows(spark)).collect() == []
+
+
+def test_break_is_the_best_split_and_the_earliest_of_equals(spark):
+    lines = rows(
+        spark, ("may", "Yes", "a", "p", 0.2), ("may", "Yes", "a", "p", 0.4), ("june", "Yes", "a", "q", 0.3), ("july", "Yes", "a", "p", 0.9),
+        ("may", "No", "a", "p", 0.5), ("june", "No", "a", "p", 0.5), ("july", "No", "a", "p", 0.5),
+        ("june", None, None, "p", 0.0), ("july", None, None, "p", 1.0), ("none", None, None, "p", 1.0),
+        ("june", "Yes", "one week", "p", 0.0), ("july", "No", "a", "p", float("inf")))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in service_breaks(lines, periods(spark)).collect()}
+    want = {("a", "Yes"): (3, 1, 30, 90, 60), ("a", "No"): (1, 2, 50, 50, 0), (None, None): (1, 1, 0, 100, 100)}
+    assert {k: v[0] for k, v in got.items()} == {("a", "Yes"): JULY, ("a", "No"): JUNE, (None, None): JULY}
+    assert all(got[k][1:] == pytest.approx(want[k]) for k in want)
