@@ -28,9 +28,9 @@ KNOWN_WORDS, LONG_WORD = 100_000, 200
 # New words are tokenized this many at a time.
 WORDS_AT_ONCE = 500
 # Characters of text, and tokens of stored rows, that are worked on at once.
-TEXT_AT_ONCE, TOKENS_AT_ONCE = 2_000_000, 500_000
-# Token pairs that are counted in memory, and that are sent to all tasks at once (16 bytes each).
-PAIRS_AT_ONCE = 4_000_000
+TEXT_AT_ONCE, TOKENS_AT_ONCE = 500_000, 500_000
+# Token pairs that a task counts in memory, and that are sent to all tasks at once (16 bytes each).
+PAIRS_COUNTED, PAIRS_AT_ONCE = 1_000_000, 4_000_000
 
 # One space between a character that is no space and a word: no token of either kind crosses into it.
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -248,9 +248,9 @@ def _pair_counts(vocabularies: Vocabularies):
             codes.append(some[0])
             counts.append(some[1])
             held += len(some[0])
-            if held > PAIRS_AT_ONCE:
+            if held > PAIRS_COUNTED:
                 total = _totals(codes, counts)
-                if len(total[0]) > PAIRS_AT_ONCE // 2:
+                if len(total[0]) > PAIRS_COUNTED // 2:
                     yield pd.DataFrame({"code": total[0], "n": total[1]})
                     total = (total[0][:0], total[1][:0])
                 codes, counts, held = [total[0]], [total[1]], len(total[0])
