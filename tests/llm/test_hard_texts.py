@@ -39,6 +39,16 @@ def test_equal_pages_keep_their_text_and_comments_mark_no_article(spark):
     assert html_text.extract_text(pages.where("false")).collect() == []
 
 
+def test_text_repeated_on_two_pages_of_a_large_host_is_found(spark):
+    # More pages than are compared at once; each notice stands on two of them, or on pages of two hosts.
+    notice = "notice {0} this offer ends soon so call the number below today {0}"
+    rows = [(i, f"http://{'c' if i < 1500 else 'd'}.example/{i}", f"<p>{notice.format(i % 750)}</p><p>{i} own text</p>")
+            for i in range(1501)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got == {i: f"{i} own text" for i in range(1500)} | {1500: f"{notice.format(0)}\n1500 own text"}
+
+
 def test_a_copy_with_a_phrase_repeated_throughout_is_one_passage(spark):
     rnd = np.random.default_rng(1)
     base = [f"w{i}" for i in rnd.integers(0, 10**6, 3000)]
