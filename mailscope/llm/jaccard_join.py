@@ -29,6 +29,42 @@ def shingle_set(text: str | None, shingle: int) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(words(text)), shingle))
 
 
+def odd_bits(s: np.ndarray) -> bytes:
+    """A set as bits that tell which of some places hold an odd number of its shingles.
+
+    Two sets differ by at least as many shingles as their bits do. There are at
+    least twice as many places as shingles, so that few differences cancel out.
+    """
+    size = max(64, 1 << int(2 * len(s) - 1).bit_length())
+    count = np.bincount((s >> np.uint64(8) & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits(count & 1 == 1, bitorder="little").tobytes()
+
+
+class OddBits:
+    """The bits of some sets, folded to the shorter length where two are compared."""
+
+    def __init__(self, bits: np.ndarray):
+        self.size = np.array([len(b) for b in bits])
+        self.row = {}
+        self.folded = {}
+        for size in np.unique(self.size):
+            at = np.flatnonzero(self.size >= size)
+            self.row[size] = np.zeros(len(bits), np.int64)
+            self.row[size][at] = np.arange(len(at))
+            self.folded[size] = np.stack([
+                np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, size // 8), 0) for i in at])
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The least number of shingles that only one set of each pair of rows holds."""
+        found = np.zeros(len(a), np.int64)
+        least = np.minimum(self.size[a], self.size[b])
+        for size in np.unique(least):
+            at = np.flatnonzero(least == size)
+            row, folded = self.row[size], self.folded[size]
+            found[at] = np.bitwise_count(folded[row[a[at]]] ^ folded[row[b[at]]]).sum(1, dtype=np.int64)
+        return found
+
+
 def _common_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
     """Shingles that at least one in a hundred of some sampled documents hold."""
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(ORDER_SAMPLE)
@@ -44,7 +80,7 @@ def _common_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, its point, and its join keys.
+    """Per document: set size, a 128-bit digest of the set, its point, its odd bits, and its join keys.
 
     Two sets that overlap enough share one of the first ``n - ceil(percent n / 100) + 1``
     shingles of any common order. The order puts very common shingles last.
@@ -62,12 +98,12 @@ def _profiles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 first = np.concatenate([s[~late], s[late]])[: n - -(-percent * n // 100) + 1]
                 rows.append((n, int(s.sum(dtype=np.uint64).astype(np.int64)),
                              int(mix(s, 7).sum(dtype=np.uint64).astype(np.int64)),
-                             point.astype(np.int32), first.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n", "d1", "d2", "point", "keys"])
+                             point.astype(np.int32), odd_bits(s), first.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n", "d1", "d2", "point", "bits", "keys"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
-    schema = "doc_id long, n long, d1 long, d2 long, point array<int>, keys array<long>"
+    schema = "doc_id long, n long, d1 long, d2 long, point array<int>, bits binary, keys array<long>"
     return docs.mapInPandas(profile, schema)
 
 
@@ -116,12 +152,13 @@ def _least_overlap(total, percent: int):
     return -(-percent * total // (100 + percent))
 
 
-def _tree_pairs(points: np.ndarray, sizes: np.ndarray, comps: np.ndarray, side: np.ndarray, percent: int):
+def _tree_pairs(points: np.ndarray, bits: np.ndarray, sizes: np.ndarray, comps: np.ndarray, side: np.ndarray, percent: int):
     """Pairs of rows in different components whose points leave room for enough overlap.
 
     Rows are packed by size into leaves that keep the largest count per
     coordinate. The sum of coordinate minima of two leaves bounds the overlap
     of any pair between them, and the same sum of two points that of a pair.
+    Pairs within that bound are then held against the differences of their bits.
     ``side`` restricts pairs to those between two blocks when it holds two values.
     """
     order = np.argsort(sizes, kind="stable")
@@ -129,6 +166,7 @@ def _tree_pairs(points: np.ndarray, sizes: np.ndarray, comps: np.ndarray, side:
     tops = np.maximum.reduceat(points[order], cut)
     least = sizes[order][cut]
     two = side.min() != side.max()
+    odd = None
     for i, start in enumerate(cut):
         near = np.minimum(tops[i], tops[i:]).sum(1) >= _least_overlap(least[i] + least[i:], percent)
         a = order[start : start + LEAF]
@@ -140,8 +178,14 @@ def _tree_pairs(points: np.ndarray, sizes: np.ndarray, comps: np.ndarray, side:
             if two:
                 ok &= side[a][:, None] != side[b][None]
             x, y = np.nonzero(ok)
-            if len(x):
-                yield a[x], b[y]
+            if not len(x):
+                continue
+            odd = odd or OddBits(bits)
+            x, y = a[x], b[y]
+            total = sizes[x] + sizes[y]
+            ok = odd.differences(x, y) <= total - 2 * _least_overlap(total, percent)
+            if ok.any():
+                yield x[ok], y[ok]
 
 
 def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -160,18 +204,18 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
         for frame in whole_groups(frames, "cell"):
             cells = frame["cell"].to_numpy()
             points = np.stack(frame["point"].to_numpy())
-            ids, sizes, comps, side = (frame[c].to_numpy() for c in ("doc_id", "n", "comp", "own"))
+            ids, sizes, comps, side, bits = (frame[c].to_numpy() for c in ("doc_id", "n", "comp", "own", "bits"))
             bounds = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
             found = []
             for s, e in zip(bounds[:-1], bounds[1:]):
                 if e - s > 1:
-                    for x, y in _tree_pairs(points[s:e], sizes[s:e], comps[s:e], side[s:e], percent):
+                    for x, y in _tree_pairs(points[s:e], bits[s:e], sizes[s:e], comps[s:e], side[s:e], percent):
                         found.append((ids[s + x], ids[s + y]))
             if found:
                 x, y = (np.concatenate(c) for c in zip(*found))
                 yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)}).drop_duplicates()
 
-    dealt = dealt.select("cell", "doc_id", "n", "comp", "own", "point")
+    dealt = dealt.select("cell", "doc_id", "n", "comp", "own", "point", "bits")
     return dealt.repartition("cell").sortWithinPartitions("cell").mapInPandas(search, "a long, b long").distinct()
 
 
@@ -205,9 +249,10 @@ def jaccard_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
         "key", "doc_id", F.count(F.lit(1)).over(by_key).alias("m"), F.min("doc_id").over(by_key).alias("head"))
     members = saved(members.where("m > 1"), "members")
 
-    points = reps.select("doc_id", "n", "point")
+    points = reps.select("doc_id", "n", "point", "bits")
     heads = members.where("head < doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    heads = heads.join(points.toDF("a", "na", "pa"), "a").join(points.toDF("b", "nb", "pb"), "b")
+    counts = points.drop("bits")
+    heads = heads.join(counts.toDF("a", "na", "pa"), "a").join(counts.toDF("b", "nb", "pb"), "b")
     room = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     heads = heads.where(F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb")).where(
         room * (100 + percent) >= percent * (F.col("na") + F.col("nb")))

@@ -70,3 +70,30 @@ def test_overlap_at_the_limit_is_decided_by_whole_hashes(spark):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
     got = {r.doc_id: r.component_id for r in jaccard_join.jaccard_groups(docs, shingle=1, percent=90).collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_texts_that_share_much_but_not_enough_are_no_candidates():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 300).astype(np.uint64)
+
+    def candidates(changed: int) -> int:
+        sets = [np.unique(np.r_[rng.permutation(base)[changed:], rng.integers(0, 2**63, changed).astype(np.uint64)])
+                for _ in range(100)]
+        points = np.stack([np.bincount((s % np.uint64(64)).astype(int), minlength=64) for s in sets])
+        bits = np.array([jaccard_join.odd_bits(s) for s in sets], object)
+        pairs = jaccard_join._tree_pairs(points, bits, np.array([len(s) for s in sets]), np.arange(100), np.zeros(100), 80)
+        return len({(min(p), max(p)) for a, b in pairs for p in zip(a, b) if p[0] != p[1]})
+
+    # Two sets with 25 changes each share about 72 hundredths of their union, with 10 each about 88.
+    assert candidates(25) < 50 and candidates(10) == 100 * 99 // 2
+
+
+def test_odd_bits_never_exceed_the_differences_of_two_sets():
+    rng = np.random.default_rng(6)
+    pool = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 2, 31, 33, 500, 520, 1000, 1100, 3000)]
+    bits = jaccard_join.OddBits(np.array([jaccard_join.odd_bits(s) for s in sets], object))
+    a, b = np.triu_indices(len(sets))
+    true = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    found = bits.differences(a, b)
+    assert (found <= true).all() and (found[true > 0] > 0).all() and (found[a == b] == 0).all()
