@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.llm.common import mix, rows_for_ids, saved, whole_groups, window_hashes, word_hashes, words
@@ -203,11 +203,11 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_similarity: float
                 yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
                                     "at": at, "span": span, "seed": seed.view(np.int64)})
 
-    all_seeds = saved(docs.mapInPandas(find_seeds, "doc_id long, at int, span int, seed long"), "seeds")
-    first = all_seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.where("first.doc_id < last").select(
-        "seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
-    matches = all_seeds.join(first, "seed").where("doc_id > source_id")
+    # Most seeds are in one text only and yet take more room than the texts, so they are moved once and never stored.
+    all_seeds = docs.mapInPandas(find_seeds, "doc_id long, at int, span int, seed long")
+    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("seed"))
+    matches = all_seeds.withColumn("first", first).where("doc_id > first.doc_id").select(
+        "*", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
     matches = matches.select(F.xxhash64("doc_id", "source_id").alias("pair"), "doc_id", "source_id", "at", "source_at", "span")
 
     def chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from mailscope.llm.decontamination import benchmark_overlaps
 from mailscope.llm.jaccard_join import jaccard_groups
 from mailscope.llm.language_model import score_corpus
 from mailscope.llm.packing import pack_documents
+from mailscope.session import shared_dir
 
 
 def some_words(n: int, seed: int) -> list[str]:
@@ -91,6 +93,15 @@ def test_shared_passages_find_repeated_words_and_strings_of_known_lines(spark):
     assert set(got) == {(7, 6), (9, 8)} and got[7, 6] == 72 and got[9, 8] >= 50
 
 
+def test_texts_that_share_nothing_leave_little_on_disk(spark):
+    df = spark.createDataFrame([(i, " ".join(some_words(400, 100 + i))) for i in range(300)], "doc_id bigint, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "mailscope"
+    before = set(folder.glob("*"))
+    assert passages.shared_passages(df).count() == 0
+    stored = sum(f.stat().st_size for run in set(folder.glob("*")) - before for f in run.glob("*.parquet"))
+    assert stored < 0.1 * df.selectExpr("sum(length(text))").first()[0]
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 24))
