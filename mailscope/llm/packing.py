@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,15 +19,40 @@ from mailscope.sources.tables import read_table
 
 # Documents of one shard of the index, and BM25's two constants.
 SHARD_DOCS, K1, B = 512, 1.2, 0.75
-# Words a task remembers the ids of.
-CACHE_WORDS = 150_000
+# Words met lately that a task remembers the ids of, besides as many met before them.
+CACHE_WORDS = 75_000
+# New words are tokenized this many at a time.
+WORDS_AT_ONCE = 500
 
-_known: dict[str, dict[str, bytes]] = {}
+_known: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 @lru_cache(1)
-def _tokenizer(tokenizer_json: str) -> Tokenizer:
-    return Tokenizer.from_str(tokenizer_json)
+def _tokenizer(tokenizer_json: str) -> tuple[Tokenizer, bool]:
+    """The tokenizer, and whether a space between two words leaves no trace in their ids."""
+    # Spark runs a task per core already; more threads would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    one, two = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "a a"))
+    return tokenizer, two == one + one
+
+
+def _word_ids(words: list[str], tokenizer_json: str) -> Iterator[bytes]:
+    """The ids of each word alone, found for all of them at once."""
+    tokenizer, traceless = _tokenizer(tokenizer_json)
+    text = " ".join(words)
+    # Offsets may shift where characters are composed; such words are handed over one by one.
+    if traceless and unicodedata.is_normalized("NFC", text):
+        found = tokenizer.encode(text, add_special_tokens=False)
+        starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        ends = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in words]))
+    else:
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(1, len(words) + 1))
+    ids, start = np.array(found.ids, "<u4").tobytes(), 0
+    for end in ends.tolist():
+        yield ids[4 * start : 4 * end]
+        start = end
 
 
 def encode(texts: list[str], tokenizer_json: str, end_id: int) -> list[np.ndarray]:
@@ -36,22 +62,22 @@ def encode(texts: list[str], tokenizer_json: str, end_id: int) -> list[np.ndarra
     every word is encoded once and remembered, also by later tasks of the
     same worker.
     """
-    known = _known.setdefault(tokenizer_json, {"": b""})
-    if len(known) > CACHE_WORDS:
-        known.clear()
-        known[""] = b""
+    recent, older = _known.get(tokenizer_json, ({"": b""}, {}))
+    if len(recent) > CACHE_WORDS:
+        recent, older = {"": b""}, recent
+    _known[tokenizer_json] = recent, older
     split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-    new = list(set().union(*split) - known.keys())
-    if new:
-        # Spark runs a task per core already; more threads would only take memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _tokenizer(tokenizer_json)
-        for at in range(0, len(new), 2_000):
-            some = new[at : at + 2_000]
-            for word, found in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+    new = []
+    for word in set().union(*split) - recent.keys():
+        if word in older:
+            recent[word] = older[word]
+        else:
+            new.append(word)
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        some = new[at : at + WORDS_AT_ONCE]
+        recent.update(zip(some, _word_ids(some, tokenizer_json)))
     end = np.array([end_id], "<u4").tobytes()
-    return [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4") for words in split]
+    return [np.frombuffer(b"".join(map(recent.__getitem__, words)) + end, "<u4") for words in split]
 
 
 class ShardIndex:

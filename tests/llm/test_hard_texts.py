@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from mailscope.llm import html_text, jaccard_join, passages, pii
+from mailscope.llm import html_text, jaccard_join, packing, passages, pii
 
 
 def test_long_numbers_are_read_and_take_no_longer_than_their_length(spark):
@@ -97,3 +99,20 @@ def test_odd_bits_never_exceed_the_differences_of_two_sets():
     true = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
     found = bits.differences(a, b)
     assert (found <= true).all() and (found[true > 0] > 0).all() and (found[a == b] == 0).all()
+
+
+def test_words_in_use_stay_remembered_and_have_the_ids_of_the_whole_text(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        spec = f.read()
+    asked, word_ids = [], packing._word_ids
+    monkeypatch.setattr(packing, "_known", {})
+    monkeypatch.setattr(packing, "CACHE_WORDS", 50)
+    monkeypatch.setattr(packing, "_word_ids", lambda words, spec: asked.extend(words) or word_ids(words, spec))
+    whole = Tokenizer.from_file(path)
+    # Made-up words: composed and loose accents, odd spaces, the name of a special token.
+    odd = ["Été,", "ét", "́a", "a b", "　c", "İx's", "<|endoftext|>", "中", "x\x0b"]
+    for i in range(20):
+        text = " ".join(["Always", *odd[i % 9 :], *(f"new{i}w{j}" for j in range(30)), "here."])
+        assert packing.encode([text], spec, 2)[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+    assert asked.count("Always") == asked.count("here.") == 1
