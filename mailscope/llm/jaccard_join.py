@@ -19,8 +19,8 @@ GROUPS = 64
 LEAF, BLOCK = 32, 1024
 # Characters of text worked on at once.
 TEXT_AT_ONCE = 2_000_000
-# Documents looked at to find very common shingles. They are only ordered last,
-# so this bounds memory and changes no result.
+# Documents looked at to tell rare shingles from usual ones. That only orders
+# them, so this bounds memory and changes no result.
 ORDER_SAMPLE = 2000
 
 
@@ -65,37 +65,71 @@ class OddBits:
         return found
 
 
-def _common_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
-    """Shingles that at least one in a hundred of some sampled documents hold."""
+def _found(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value would stand in a sorted table, and whether it is there."""
+    at = np.searchsorted(table, values)
+    return at, np.append(table, np.uint64(0))[at] == values if len(table) else np.zeros(len(values), bool)
+
+
+class ShingleOrder:
+    """An order of all shingles that puts those first which few documents should hold.
+
+    Made from the documents that hold each word of a sample. How usual a shingle
+    is follows from its words, as if they came together by chance; shingles that
+    many sampled documents hold as a whole come last.
+    """
+
+    def __init__(self, counts: pd.DataFrame, shingle: int):
+        self.shingle = shingle
+        whole = counts["whole"].to_numpy(bool)
+        key, n = counts["s"].to_numpy(np.int64).view(np.uint64), counts["n"].to_numpy(np.int64)
+        self.common = np.sort(key[whole])
+        order = np.argsort(key[~whole])
+        # Words that are not in the sample, or only once, count as 0.
+        self.words = key[~whole][order]
+        self.usual = np.append(np.round(16 * np.log2(n[~whole][order])), 0).astype(np.int64)
+
+    def sort(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The shingle set of a text, sorted by hash and in this order."""
+        hashes = word_hashes(words(text))
+        s, at = np.unique(window_hashes(hashes, self.shingle), return_index=True)
+        place, known = _found(self.words, hashes)
+        upto = np.append(0, np.cumsum(np.where(known, self.usual[place], 0)))
+        usual = upto[at + min(self.shingle, len(hashes))] - upto[at]
+        return s, s[np.lexsort((usual, _found(self.common, s)[1]))]
+
+
+def _order(docs: DataFrame, shingle: int) -> ShingleOrder:
+    """The order that some sampled documents suggest; shingles are common from one in a hundred of them on."""
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(ORDER_SAMPLE)
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text", TEXT_AT_ONCE):
             for text in frame["text"]:
-                yield pd.DataFrame({"s": shingle_set(text, shingle).view(np.int64)})
+                yield pd.DataFrame({"whole": True, "s": shingle_set(text, shingle).view(np.int64)})
+                yield pd.DataFrame({"whole": False, "s": np.unique(word_hashes(words(text))).view(np.int64)})
 
-    found = docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("text").mapInPandas(sets, "s long")
-    found = found.groupBy("s").count().where(F.col("count") >= ORDER_SAMPLE // 100)
-    return np.sort(np.array([r.s for r in found.select("s").collect()], np.int64).view(np.uint64))
+    found = docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("text").mapInPandas(sets, "whole boolean, s long")
+    found = found.groupBy("whole", "s").agg(F.count(F.lit(1)).alias("n"))
+    return ShingleOrder(found.where(F.col("n") >= F.when(F.col("whole"), ORDER_SAMPLE // 100).otherwise(2)).toPandas(), shingle)
 
 
 def _profiles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, its point, its odd bits, and its join keys.
 
     Two sets that overlap enough share one of the first ``n - ceil(percent n / 100) + 1``
-    shingles of any common order. The order puts very common shingles last.
+    shingles of any common order. With rare shingles first, hardly any others share one.
     """
-    common = _common_shingles(docs, shingle)
+    order = _order(docs, shingle)
 
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text", TEXT_AT_ONCE):
             rows = []
             for text in frame["text"]:
-                s = shingle_set(text, shingle)
+                s, rare_first = order.sort(text)
                 n = len(s)
                 point = np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                late = np.isin(s, common)
-                first = np.concatenate([s[~late], s[late]])[: n - -(-percent * n // 100) + 1]
+                first = rare_first[: n - -(-percent * n // 100) + 1]
                 rows.append((n, int(s.sum(dtype=np.uint64).astype(np.int64)),
                              int(mix(s, 7).sum(dtype=np.uint64).astype(np.int64)),
                              point.astype(np.int32), odd_bits(s), first.view(np.int64)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 
 import numpy as np
@@ -116,3 +117,17 @@ def test_words_in_use_stay_remembered_and_have_the_ids_of_the_whole_text(monkeyp
         text = " ".join(["Always", *odd[i % 9 :], *(f"new{i}w{j}" for j in range(30)), "here."])
         assert packing.encode([text], spec, 2)[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
     assert asked.count("Always") == asked.count("here.") == 1
+
+
+def test_texts_of_the_same_usual_words_share_no_join_key(spark):
+    rnd = random.Random(5)
+    texts = []
+    for i in range(300):  # made-up texts: twelve words in ever new order, and a few that no other text has
+        text = rnd.choices("a b c d e f g h i j k l".split(), k=90)
+        for j in range(6):
+            text.insert(15 * j, f"only{i}x{j}")
+        texts.append((i, " ".join(text)))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    keys = jaccard_join._profiles(docs, shingle=3, percent=90).selectExpr("explode(keys) AS key")
+    assert keys.count() > 2000
+    assert keys.groupBy("key").count().where("count > 1").count() == 0
