@@ -31,6 +31,8 @@ WORDS_AT_ONCE = 500
 TEXT_AT_ONCE, TOKENS_AT_ONCE = 500_000, 500_000
 # Token pairs that a task counts in memory, and that are sent to all tasks at once (16 bytes each).
 PAIRS_COUNTED, PAIRS_AT_ONCE = 1_000_000, 4_000_000
+# Bytes of rows handed to Python at once; Spark and Python both hold them.
+BATCH_BYTES = 4_000_000
 
 # One space between a character that is no space and a word: no token of either kind crosses into it.
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -64,9 +66,8 @@ class TokenizerPair:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("pieces that go on after a space are not supported")
-        self.fallback = np.array([self.b.is_byte(i) for i in range(len(pieces))])
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if f else p.replace("▁", " ").encode()
-                        for p, f in zip(pieces, self.fallback)]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
         # How a token is written in a group's text, before another token of the group and as its last.
         self.written = [f"{i}{end}" for size, last in ((len(self.a_bytes), "|"), (len(pieces), ";"))
@@ -75,42 +76,12 @@ class TokenizerPair:
         self.older: dict[str, tuple[bytes, bytes, str]] = {}
         self.unfit: set[str] = set()  # words among them that cannot be aligned
 
-    def _a_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and byte ends of A's tokens: cut by character offsets, then by bytes inside a character."""
-        found = self.a.encode(text, add_special_tokens=False)
-        ids = np.array(found.ids, np.int64)
-        offsets = np.array(found.offsets, np.int64).reshape(-1, 2)
-        if text.isascii():
-            return ids, offsets[:, 1]
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        byte_at = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
-        ends = byte_at[offsets[:, 1]]
-        # A token ends inside a character where the next token starts before that character's end.
-        inside = np.append(offsets[1:, 0] < offsets[:-1, 1], False)
-        return ids, self._refined(ends, inside, self.a_sizes[ids])
-
-    def _b_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and byte ends of B's tokens: cut by their spans, then by bytes where pieces are single bytes."""
-        pieces = self.b.encode(text[1:], return_type="proto").pieces
-        ids = np.array([p.id for p in pieces], np.int64)
-        ends = np.array([p.end for p in pieces], np.int64) + 1  # spans leave out the space put before the text
-        return ids, self._refined(ends, self.fallback[ids], self.b_sizes[ids])
-
-    @staticmethod
-    def _refined(ends: np.ndarray, unsure: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Replace unsure ends by the last sure one plus the bytes of the tokens since."""
-        if not unsure.any():
-            return ends
-        upto = np.append(0, np.cumsum(sizes))
-        sure = np.maximum.accumulate(np.where(unsure, 0, np.arange(1, len(ends) + 1)))
-        base = np.append(0, ends)[sure] - upto[sure]
-        return np.where(unsure, base + upto[1:], ends)
-
     def _learn(self, words: list[str]) -> None:
         """Tokenize words that can stand in one text, and remember each one's ids and groups."""
         text = " " + " ".join(words)
         data = text.encode()
-        (a, a_ends), (b, b_ends) = self._a_tokens(text), self._b_tokens(text)
+        a = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        b = np.array(self.b.encode(text[1:]), np.int64)  # B puts the space before the text itself
         if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) != data
                 or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data):
             if len(words) == 1:
@@ -120,6 +91,8 @@ class TokenizerPair:
                 self._learn(words[: len(words) // 2])
                 self._learn(words[len(words) // 2 :])
             return
+        # Both give the text back byte for byte, so the sizes of their tokens tell where each ends.
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         a_last, b_last = cuts[a_group] == a_ends, cuts[b_group] == b_ends
@@ -267,7 +240,7 @@ def token_links(aligned: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     this token of B more often.
     """
     found = aligned.select("a_ids", "b_ids").mapInPandas(_pair_counts(vocabularies), "code bigint, n bigint")
-    counts = saved(found.groupBy("code").agg(F.sum("n").alias("n")), "token-links")
+    counts = saved(found.groupBy("code").agg(F.sum("n").alias("n")), "token-links", BATCH_BYTES)
     width = F.lit(len(vocabularies.b_sizes))
     pairs = counts.select(F.call_function("div", F.col("code"), width).cast("int").alias("a_id"),
                           F.pmod("code", width).cast("int").alias("b_id"), "n")
@@ -313,7 +286,7 @@ def alignment_summary(docs: DataFrame, byte_json: str, piece_model: bytes, id_co
     spark = docs.sparkSession
     vocabularies = Vocabularies(byte_json, piece_model)
     rows = saved(aligned_tokens(docs, byte_json, piece_model, id_col, text_col).withColumnRenamed(id_col, "id"),
-                 "aligned-tokens")
+                 "aligned-tokens", BATCH_BYTES)
     links = saved(token_links(rows, vocabularies), "rated-links")
     code = F.col("a_id").cast("bigint") * len(vocabularies.b_sizes) + F.col("b_id")
     parts = max(1, -(-links.count() // PAIRS_AT_ONCE))
@@ -328,7 +301,7 @@ def alignment_summary(docs: DataFrame, byte_json: str, piece_model: bytes, id_co
         # The tokens themselves go no further than the last part.
         fields = [f for f in rows.schema if more or f.name not in ("a_ids", "b_ids")]
         rows = rows.mapInPandas(_looked_up(vocabularies, sent, [f.name for f in fields]), StructType(fields))
-        rows = saved(rows, "rated-tokens") if more else rows
+        rows = saved(rows, "rated-tokens", BATCH_BYTES)
     return rows.select(F.col("id").alias(id_col), "n_a", "n_b",
                        (F.col("n_a") + F.col("n_b") - F.col("n_links")).alias("n_groups"), "n_links", "n_best",
                        "count_sum", "groups_sha256")
