@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import pandas as pd
 
-from mailscope.llm.common import saved
+from mailscope.llm.common import rows_for_ids, saved
+
+
+def test_rows_for_ids_are_found_by_spark_alone(spark, capsys):
+    rows = spark.createDataFrame([(i, i) for i in (1, 1, 2, 3, -5, None)], "doc_id long, _word long")
+    found = rows_for_ids(rows, spark.createDataFrame([(1,), (-5,), (-5,), (9,)], "id long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(-5, -5), (1, 1), (1, 1)]
+    found.explain()
+    assert "Python" not in capsys.readouterr().out  # no worker per task beside the one that reads the rows
 
 
 def test_saved_steps_bound_what_python_gets_at_once(spark):
